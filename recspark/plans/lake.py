@@ -171,7 +171,7 @@ def latest_details(details: DataFrame) -> DataFrame:
 
 def silver_games_of(details: DataFrame, game_index: DataFrame) -> DataFrame:
     """Parsed details of silver games, with their dense game_idx; games without details are absent."""
-    latest = latest_details(details)
+    latest = latest_details(details).drop("steam_appid")
     return game_index.join(latest, game_index["steam_appid"].cast("bigint") == latest["appid"]).select(
         "game_idx",
         "steam_appid",
