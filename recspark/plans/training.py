@@ -314,3 +314,110 @@ def retriever_baseline_of(rows: DataFrame, k: int = 10) -> DataFrame:
 
 def retriever_baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
     return retriever_baseline_of(ranker_rows(spark, data_dir))
+
+
+# ---------------------------------------------------------------- end-to-end runs
+
+
+def evaluate_lists(lists: dict[str, DataFrame], split_rows: DataFrame, k: int = 10) -> DataFrame:
+    """Long metric rows (model, split, metric, value) for several top-K tables on val and test."""
+    from recspark.plans.evaluation import metric_rows
+
+    train = split_rows.filter(F.col("split") == "train")
+    n_items = split_rows.agg(F.countDistinct("game_idx").alias("n_items"))
+    pop = train.groupBy("game_idx").agg(F.count(F.lit(1)).alias("pop"))
+    rows = None
+    for model, preds in lists.items():
+        reach = M.catalogue_reach(preds, n_items, pop, k, "user_idx", "game_idx")
+        for split in ("val", "test"):
+            truth = split_rows.filter(F.col("split") == split).select("user_idx", "game_idx")
+            acc = M.ranking_accuracy(preds, truth, k, "user_idx", "game_idx").drop("n_users_scored")
+            part = metric_rows(model, split, acc, reach)
+            rows = part if rows is None else rows.unionByName(part)
+    return rows
+
+
+def run_hybrid(
+    split_rows: DataFrame, second_users: DataFrame, second_games: DataFrame, k: int = 10,
+    n_first: int = 150, n_second: int = 50, params: FX.AlsParams | None = None, n_cohorts: int = 16,
+):
+    """ALS + a second retriever -> candidate union -> cohort and popularity features -> GBT -> top ``k``.
+
+    Returns (named top-K tables, fitted ALS model, cohort table, candidate rows).
+    """
+    train = split_rows.filter(F.col("split") == "train")
+    model = FX.fit_als(train, params or FX.AlsParams())
+    rows = materialize(FX.factor_rows(model), "run-als")
+    users, games = _split_factors(rows)
+    known = materialize(FX.known_items(train), "run-known")
+    als_lists = materialize(FX.vector_topk(users, games, known, n_first, zero_based=True), "run-als-top")
+    second = materialize(FX.vector_topk(second_users, second_games, known, n_second, zero_based=True), "run-second-top")
+    cands = candidate_union_of(als_lists, second, n_first, n_second)
+    _, clusters = FX.fit_kmeans(users, k=n_cohorts)
+    id_map = split_rows.select("user_idx", "user_id").distinct()
+    user_cohorts = clusters.select(F.col("idx").alias("user_idx"), F.col("cluster").alias("cohort_id")).join(id_map, "user_idx").select(
+        "user_id", "cohort_id"
+    )
+    feats = materialize(ranker_features_of(split_rows, cands, user_cohorts), "run-ranker-rows")
+    groups = RK.user_groups(feats)
+    ranker = RK.fit_pointwise(groups.filter(F.col("group") == "train"))
+    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats), k), "run-hybrid")
+    lists = {
+        "als": als_lists.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),
+        "second": second.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),
+        "hybrid": hybrid,
+    }
+    return lists, model, user_cohorts, feats
+
+
+def hybrid_training_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Full training job on the ownership data; publishes lists, cohorts and cohort tops; returns metrics."""
+    from recspark.plans.learned import pair_examples
+    from recspark.plans.serving import cohort_top_of
+
+    g = gold(spark, data_dir)
+    train = _train(g)
+    n_items = g.agg(F.max("game_idx")).first()[0] + 1
+    U, V = FX.logistic_mf(pair_examples(train, n_items), dim=16, epochs=5)
+    lists, model, user_cohorts, _ = run_hybrid(g, U, V, k)
+    out = run_dir(spark, "training")
+    model.write().overwrite().save(f"{out}/als_model")
+    steam = g.select("user_idx", "user_id").distinct()
+    games = g.select("game_idx", "steam_appid").distinct()
+    recs = lists["hybrid"].join(steam, "user_idx").join(games, "game_idx").select(
+        "user_id", "rank", F.col("steam_appid").cast("bigint"), "score", F.lit("hybrid-" + out.rsplit("-", 1)[-1]).alias("model_version")
+    )
+    write_table(recs, f"{out}/user_recommendations")
+    write_table(user_cohorts, f"{out}/user_cohorts")
+    write_table(cohort_top_of(cohort_popularity_of(train, user_cohorts)), f"{out}/cohort_top")
+    pop = materialize(
+        __import__("recspark.operators.retrieval", fromlist=["popularity_topk"]).popularity_topk(train, k, "user_idx", "game_idx"),
+        "run-pop",
+    )
+    metrics = evaluate_lists({"popularity": pop, "als": lists["als"], "pair_scorer": lists["second"], "hybrid": lists["hybrid"]}, g, k)
+    from recspark.plans.evaluation import with_lift
+
+    return write_table(with_lift(metrics, "als"), f"{out}/metrics")
+
+
+def content_benchmark_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Content data set benchmark: popularity, co-occurrence, ALS, content towers and hybrid, with lifts."""
+    from recspark.operators.retrieval import popularity_topk as pop_topk
+    from recspark.plans.evaluation import with_lift
+    from recspark.plans.learned import two_tower_vectors
+
+    _, split, tower_users, tower_games, _, _ = two_tower_vectors(spark, data_dir)
+    rows = split.withColumnRenamed("app_id", "steam_appid")
+    rows = materialize(rows, "content-run")
+    train = rows.filter(F.col("split") == "train")
+    lists, _, _, _ = run_hybrid(rows, tower_users, tower_games, k, params=FX.AlsParams(rank=32, max_iter=8, alpha=20.0, reg=0.05), n_cohorts=12)
+    base = {
+        "popularity": materialize(pop_topk(train, k, "user_idx", "game_idx"), "content-pop"),
+        "cooccurrence": materialize(cooc_topk(train, k, True, "user_idx", "game_idx"), "content-cooc"),
+        "als": lists["als"],
+        "two_tower": lists["second"],
+        "hybrid": lists["hybrid"],
+    }
+    metrics = evaluate_lists(base, rows, k)
+    out = run_dir(spark, "content_benchmark")
+    return write_table(with_lift(metrics, "popularity"), f"{out}/metrics")
