@@ -323,3 +323,35 @@ SELECT CAST(count(*) AS BIGINT) AS users,
        (SELECT CAST(count(DISTINCT steamid) AS BIGINT) FROM player_profiles) AS profiles
 FROM latest
 """
+
+
+# ---------------------------------------------------------------- ingestion feeds
+
+
+def app_detail_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed app details; malformed bodies are written to a quarantine table, unsuccessful lookups counted."""
+    from recspark.sources.feeds import parse_app_details as _parse
+
+    parsed = _parse(read_table(spark, data_dir, "app_details"))
+    out = run_dir(spark, "app_details")
+    _, n_bad = write_counted(parsed.quarantine, f"{out}/quarantine", "quarantine")
+    n_unsuccessful = parsed.unsuccessful.count()
+    log.info("app details: %d quarantined bodies, %d unsuccessful lookups", n_bad, n_unsuccessful)
+    return parsed.details
+
+
+def profile_id_discovery(spark: SparkSession, data_dir: str, target: int | None = None) -> DataFrame:
+    from recspark.sources.feeds import discover_profile_ids
+
+    return discover_profile_ids(read_table(spark, data_dir, "crawl_pages"), target)
+
+
+PROFILE_IDS_SQL = """
+WITH m AS (
+  SELECT page_id, unnest(regexp_extract_all(html, '/profiles/([0-9]{17})([^0-9]|$)', 1)) AS steamid,
+         generate_subscripts(regexp_extract_all(html, '/profiles/([0-9]{17})([^0-9]|$)', 1), 1) AS pos
+  FROM crawl_pages
+),
+f AS (SELECT steamid, arg_min(page_id, (page_id, pos)) AS first_page_id, min((page_id, pos)) AS k FROM m GROUP BY 1)
+SELECT steamid, first_page_id, row_number() OVER (ORDER BY k) AS seen_order FROM f
+"""

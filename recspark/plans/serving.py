@@ -539,3 +539,27 @@ SELECT cohort_id, CAST(rank AS INT) AS rank, CAST(steam_appid AS BIGINT) AS stea
 
 
 COHORT_POPULARITY_SQL, COHORT_TOP_SQL = _cohort_sql()
+
+
+def cohort_entropy_of(user_cohorts: DataFrame) -> DataFrame:
+    """Shannon entropy (natural log, +1e-12) of cohort sizes, with user and non-empty cohort counts."""
+    sizes = user_cohorts.groupBy("cohort_id").agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n").alias("_t"))
+    return sizes.crossJoin(F.broadcast(total)).agg(
+        F.coalesce(F.max("_t"), F.lit(0)).cast("bigint").alias("n_users"),
+        F.count(F.lit(1)).alias("n_cohorts"),
+        F.coalesce(F.sum(-(F.col("_n") / F.col("_t")) * F.log(F.col("_n") / F.col("_t") + F.lit(1e-12))), F.lit(0.0)).alias("entropy"),
+    )
+
+
+def cohort_balance_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohort_entropy_of(cohorts(spark, data_dir))
+
+
+COHORT_ENTROPY_SQL = f"""
+WITH c AS ({LATEST_COHORTS_SQL}), s AS (SELECT cohort_id, count(*) AS n FROM c GROUP BY 1),
+t AS (SELECT sum(n) AS t FROM s)
+SELECT CAST(coalesce((SELECT t FROM t), 0) AS BIGINT) AS n_users, count(*) AS n_cohorts,
+  coalesce(sum(-(n / t.t) * ln(n / t.t + 1e-12)), 0) AS entropy
+FROM s CROSS JOIN t
+"""
