@@ -59,19 +59,47 @@ def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
     return df.columns, [tuple(r) for r in df.collect()]
 
 
-def diff(spark_df: DataFrame, sql: str, data_dir: str, digits: int = 6, tables=None) -> str | None:
-    """None when equal, else a short description of the first differences."""
+def _close(a, b, tol: float) -> bool:
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    if isinstance(a, float) and isinstance(b, float):
+        return abs(a - b) <= tol * max(1.0, abs(a), abs(b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return abs(float(a) - float(b)) <= tol * max(1.0, abs(float(a)))
+    return a == b
+
+
+def _sort_key(row):
+    def part(v):
+        if v is None:
+            return (0, "")
+        if isinstance(v, float):
+            return (1, round(v, 3), v)
+        if isinstance(v, tuple):
+            return (2, tuple(part(x) for x in v))
+        return (3, str(v))
+
+    return tuple(part(v) for v in row)
+
+
+def diff(spark_df: DataFrame, sql: str, data_dir: str, digits: int = 9, tol: float = 1e-6, tables=None) -> str | None:
+    """None when equal, else a short description of the first differences.
+
+    Rows are compared as multisets: both sides are sorted (doubles by a
+    coarse rounding first) and paired, and doubles must agree within a
+    relative tolerance, so a sum added in another order still matches.
+    """
     s_cols, s_rows = spark_rows(spark_df)
     d_cols, d_rows = duckdb_rows(sql, data_dir, tables)
     if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
         return f"columns differ: spark={s_cols} sql={d_cols}"
-    a = Counter(tuple(_norm(v, digits) for v in r) for r in s_rows)
-    b = Counter(tuple(_norm(v, digits) for v in r) for r in d_rows)
-    if a == b:
+    a = sorted((tuple(_norm(v, digits) for v in r) for r in s_rows), key=_sort_key)
+    b = sorted((tuple(_norm(v, digits) for v in r) for r in d_rows), key=_sort_key)
+    if len(a) != len(b):
+        extra_s = list((Counter(a) - Counter(b)).elements())[:5]
+        extra_d = list((Counter(b) - Counter(a)).elements())[:5]
+        return f"row counts differ: spark={len(a)} sql={len(b)}; only in spark {extra_s}; only in sql {extra_d}"
+    bad = [(x, y) for x, y in zip(a, b) if not _close(x, y, tol)]
+    if not bad:
         return None
-    only_s = list((a - b).elements())[:5]
-    only_d = list((b - a).elements())[:5]
-    return (
-        f"rows differ: spark={len(s_rows)} sql={len(d_rows)}; "
-        f"only in spark {only_s}; only in sql {only_d}"
-    )
+    return f"rows differ: {len(bad)} of {len(a)}; first pairs {bad[:3]}"
