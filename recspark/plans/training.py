@@ -134,42 +134,63 @@ def exact_similar(vectors: DataFrame, k: int = 10) -> DataFrame:
     return blocked_topk(q, v, k, cosine=True, exclude_self=True)
 
 
-def approx_similar_of(vectors: DataFrame, k: int = 10, lists: int | None = None, probes: int | None = None, seed: int = 42):
+def approx_similar_of(
+    vectors: DataFrame, k: int = 10, lists: int | None = None, probes: int | None = None, seed: int = 42,
+    target_recall: float = 0.9,
+):
     """Coarse-cell search: K-means cells over unit vectors, each base probes its nearest cells.
 
-    Candidates are the members of the probed cells (excluding the base), scored
-    with the exact cosine and cut to the top ``k``. Returns (result, recall@k
-    against the exact blocked search).
+    Candidates are the members of the probed cells (excluding the base),
+    scored with the exact cosine and cut to the top ``k``. Recall@k is
+    measured against the exact blocked search; while it is below
+    ``target_recall`` the number of probed cells doubles (probing every cell
+    is the exact search). Returns (result, measured recall).
     """
     unit = vectors.select("game_idx", l2_normalize("embedding").alias("u"), "embedding")
     n = unit.count()
     lists = lists or max(1, int(round(n ** 0.5)))
-    probes = probes or max(1, lists // 3)
+    probes = probes or max(1, lists // 4)
     model, cells = FX.fit_kmeans(unit.select(F.col("game_idx").alias("idx"), F.col("u").alias("features")), k=lists, seed=seed)
     centres = [c.tolist() for c in model.clusterCenters()]
     # The centre table has ``lists`` rows (a parameter): a broadcast of proven size.
     centre_df = vectors.sparkSession.createDataFrame(
         [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cell INT, centre ARRAY<DOUBLE>"
     )
-    members = cells.select(F.col("idx").alias("game_idx"), F.col("cluster").alias("cell")).join(unit, "game_idx")
-    near = unit.select(F.col("game_idx").alias("base"), F.col("u").alias("bu")).crossJoin(F.broadcast(centre_df))
-    near = near.withColumn("_d", dot("bu", "centre"))
-    probe = top_k(near, ["base"], [F.col("_d").desc(), F.col("cell").asc()], probes).select("base", "cell")
-    cand = probe.join(members.select("cell", "game_idx", "embedding"), "cell").filter(F.col("game_idx") != F.col("base"))
-    base_vec = vectors.select(F.col("game_idx").alias("base"), F.col("embedding").alias("be"))
-    scored = cand.join(base_vec, "base").select("base", "game_idx", cosine("be", "embedding").alias("score")).filter(
-        F.col("score").isNotNull()
+    members = materialize(
+        cells.select(F.col("idx").alias("game_idx"), F.col("cluster").alias("cell")).join(unit, "game_idx"), "ann-members"
     )
-    approx = top_k(scored, ["base"], [F.col("score").desc(), F.col("game_idx").asc()], k).select(
-        F.col("base").cast("int").alias("base_game_idx"), "rank", F.col("game_idx").cast("int").alias("game_idx"), "score"
+    near = materialize(
+        unit.select(F.col("game_idx").alias("base"), F.col("u").alias("bu"))
+        .crossJoin(F.broadcast(centre_df))
+        .select("base", "cell", dot("bu", "centre").alias("_d")),
+        "ann-near",
+    )
+    base_vec = vectors.select(F.col("game_idx").alias("base"), F.col("embedding").alias("be"))
+    exact = materialize(
+        exact_similar(vectors, k).select(F.col("qid").cast("int").alias("base_game_idx"), F.col("iid").cast("int").alias("game_idx")),
+        "ann-exact",
     )
-    approx = materialize(approx, "approx-similar")
-    exact = exact_similar(vectors, k).select(F.col("qid").cast("int").alias("base_game_idx"), F.col("iid").cast("int").alias("game_idx"))
-    hits = exact.join(approx.select("base_game_idx", "game_idx", F.lit(1).alias("_hit")), ["base_game_idx", "game_idx"], "left")
-    recall = hits.groupBy("base_game_idx").agg(
-        (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("r")
-    ).agg(F.avg("r").alias("recall")).first()["recall"]
-    return approx, float(recall or 0.0)
+    while True:
+        probe = top_k(near, ["base"], [F.col("_d").desc(), F.col("cell").asc()], probes).select("base", "cell")
+        cand = probe.join(members.select("cell", "game_idx", "embedding"), "cell").filter(F.col("game_idx") != F.col("base"))
+        scored = cand.join(base_vec, "base").select("base", "game_idx", cosine("be", "embedding").alias("score")).filter(
+            F.col("score").isNotNull()
+        )
+        approx = materialize(
+            top_k(scored, ["base"], [F.col("score").desc(), F.col("game_idx").asc()], k).select(
+                F.col("base").cast("int").alias("base_game_idx"), "rank", F.col("game_idx").cast("int").alias("game_idx"), "score"
+            ),
+            "approx-similar",
+        )
+        hits = exact.join(approx.select("base_game_idx", "game_idx", F.lit(1).alias("_hit")), ["base_game_idx", "game_idx"], "left")
+        recall = hits.groupBy("base_game_idx").agg(
+            (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("r")
+        ).agg(F.avg("r").alias("recall")).first()["recall"]
+        recall = float(recall if recall is not None else 1.0)
+        log.info("coarse-cell search with %d of %d cells: recall@%d = %.4f", probes, lists, k, recall)
+        if recall >= target_recall or probes >= lists:
+            return approx, recall
+        probes = min(lists, probes * 2)
 
 
 def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
