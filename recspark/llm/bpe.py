@@ -236,8 +236,8 @@ def decode_column(spark: SparkSession, definition: dict, ids: str | Column = "id
 
     @arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        lists = pa.array([x or [] for x in column.to_pylist()], pa.list_(pa.int32()))
-        return shared.encoder().decode(lists).cast(pa.string())
+        parts = [shared.encoder().decode(column.slice(at, 256).fill_null([])) for at in range(0, len(column), 256)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(F.col(ids) if isinstance(ids, str) else ids)
 
