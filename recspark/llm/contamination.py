@@ -24,11 +24,22 @@ RADIUS = 2 * (len(BLOCKS) - 1) - 1
 BROADCAST_SHINGLES = 1_000_000
 
 
+def words() -> Column:
+    return F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+
+
+def shingle_places(rows: DataFrame) -> DataFrame:
+    """One row for every shingle of every text: (id, at, hash)."""
+    hashed = rows.select("id", F.explode(F.array(F.transform(words(), lambda w: F.xxhash64(w)))).alias("h"))
+    firsts = F.slice("h", 1, F.greatest(F.size("h") - SHINGLE + 1, F.lit(0)))
+    placed = hashed.select("id", "h", F.posexplode(firsts).alias("at", "first"))
+    return placed.select("id", "at", F.xxhash64("first", *[F.get("h", F.col("at") + k) for k in range(1, SHINGLE)]).alias("hash"))
+
+
 def shingled(rows: DataFrame) -> DataFrame:
     """Adds n_words and shingles array<struct<hash, weight>>; the weight is the number of letters in the shingle."""
-    words = F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    words = F.transform(words, lambda w: F.struct(F.xxhash64(w).alias("h"), F.length(w).alias("n")))
-    hashed = rows.select("*", F.explode(F.array(words)).alias("words"))  # as a row: else split again for every shingle
+    both = F.transform(words(), lambda w: F.struct(F.xxhash64(w).alias("h"), F.length(w).alias("n")))
+    hashed = rows.select("*", F.explode(F.array(both)).alias("words"))  # as a row: else split again for every shingle
     places = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE)).otherwise(F.array().cast("array<int>"))
     word = lambda i, k: F.get("words", i + k)
     parts = range(SHINGLE)
@@ -83,8 +94,7 @@ def benchmark_passages(
     if known.count() <= BROADCAST_SHINGLES:
         known = F.broadcast(known)
 
-    met = shingled(docs).select("id", F.posexplode("shingles").alias("at", "s")).select("id", "at", F.col("s.hash").alias("hash"))
-    windows = met.join(known, "hash").select("id", "n_words", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")).distinct()
+    windows = shingle_places(docs).join(known, "hash").select("id", "n_words", F.greatest(F.col("at") - F.col("place"), F.lit(0)).alias("start")).distinct()
     windows = windows.groupBy("id").agg(F.collect_list(F.struct("n_words", "start")).alias("windows"))
     texts = shingled(docs.join(windows.hint("shuffle_hash"), "id")).drop("n_words")
     window = F.slice("shingles", F.col("w.start") + 1, F.col("w.n_words") - SHINGLE + 1)
