@@ -33,9 +33,13 @@ def dense_index(
     order: Sequence[str],
     out_col: str,
     num_partitions: int | None = None,
+    dtype: str = "int",
 ) -> DataFrame:
     """Attach a 0-based dense position of each row in ascending ``order``.
 
+    Positions are counted as BIGINT; ``dtype`` is the type of the result. Id
+    columns are INT, positions of log lines and the like need "bigint".
+
     ``keys`` must hold distinct rows. Instead of an unpartitioned
     ``row_number()`` window (one task for the whole key set), the keys are
     range-partitioned and sorted, each partition is tagged with its id and a
@@ -62,7 +66,7 @@ def dense_index(
         "_pid", "_base", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
     return tagged.join(F.broadcast(offsets), "_pid").select(
-        *cols, (F.col("_offset") + F.col("_mid") - F.col("_base")).cast("int").alias(out_col)
+        *cols, (F.col("_offset") + F.col("_mid") - F.col("_base")).cast(dtype).alias(out_col)
     )
 
 

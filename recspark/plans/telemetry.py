@@ -88,7 +88,7 @@ def summary_of(log: DataFrame) -> DataFrame:
     equi-join on its global position.
     """
     lines = _with_all(log)
-    pos = dense_index(lines, ["route", "duration_ms", "request_id"], "_pos")
+    pos = dense_index(lines, ["route", "duration_ms", "request_id"], "_pos", dtype="bigint")
     stats = pos.groupBy("route").agg(
         F.count(F.lit(1)).alias("count"),
         F.min("_pos").alias("_base"),
@@ -99,7 +99,7 @@ def summary_of(log: DataFrame) -> DataFrame:
     by_pos = pos.select(F.col("_pos").alias("_p"), "duration_ms")
     for name, x in PERCENTILES:
         idx = F.least(F.floor(F.col("count") * F.lit(x)), F.col("count") - 1)
-        target = stats.select("route", (F.col("_base") + idx).cast("int").alias("_p"))
+        target = stats.select("route", (F.col("_base") + idx).cast("bigint").alias("_p"))
         picked = target.join(by_pos, "_p").select("route", F.col("duration_ms").alias(name))
         out = out.join(picked, "route")
     return out.select(
@@ -121,7 +121,9 @@ def approx_percentiles_of(log: DataFrame, accuracy: int = 10000) -> DataFrame:
     ``percentile_approx`` merges per-task sketches, so a hot route costs a
     fixed-size sketch per task rather than a sort of all its lines.
     """
-    qs = F.percentile_approx("duration_ms", [x for _, x in PERCENTILES], accuracy)
+    # The sketch returns the value at position ceil(n*X), counted from 1. A hair more than X makes that
+    # the value after it when n*X is whole, which is the exact summary's index floor(n*X) counted from 0.
+    qs = F.percentile_approx("duration_ms", [x + 1e-6 for _, x in PERCENTILES], accuracy)
     grouped = _with_all(log).groupBy("route").agg(F.count(F.lit(1)).alias("count"), qs.alias("_q"))
     return grouped.select(
         "route", F.col("count").cast("bigint"), *[F.col("_q")[i].alias(name) for i, (name, _) in enumerate(PERCENTILES)]

@@ -152,7 +152,7 @@ def discover_profile_ids(pages: DataFrame, target: int | None = None) -> DataFra
     firsts = occurrences.groupBy("steamid").agg(F.min(F.struct("page_id", "pos")).alias("_f")).select(
         "steamid", F.col("_f.page_id").alias("first_page_id"), F.col("_f.pos").alias("first_pos")
     )
-    numbered = dense_index(firsts, ["first_page_id", "first_pos"], "_idx")
+    numbered = dense_index(firsts, ["first_page_id", "first_pos"], "_idx", dtype="bigint")
     out = numbered.select(
         "steamid", "first_page_id", (F.col("_idx") + 1).cast("bigint").alias("seen_order")
     )

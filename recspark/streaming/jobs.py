@@ -23,11 +23,15 @@ log = logging.getLogger(__name__)
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """File stream of one feed: new files of ``data_dir`` named like the feed are picked up as they land."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """File stream of one feed, picked up as it lands.
+
+    The feed is whatever ``data_dir`` holds under its name: single files
+    (``feed.parquet``, ``feed-2.parquet``) or folders of part files.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
 def _run(query) -> None:
