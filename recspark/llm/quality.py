@@ -118,20 +118,34 @@ def fit_moments(counts: list[float], sums: list[np.ndarray], squares: list[np.nd
     return QualityModel(centre, scale, means, factors, offsets)
 
 
-def learn_quality(labelled: DataFrame, text: str = "text", label: str = "quality") -> QualityModel:
-    """Fit on all rows whose label is 0 or 1 (others are ignored; null text counts as empty)."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+def statistics_column(text: str = "text") -> Column:
+    """Column with the statistics of a text column (array<double>)."""
+
+    @arrow_udf("array<double>")
+    def measure(column: pa.Array) -> pa.Array:
+        parts = [statistics(texts) for texts in text_slices(column)]
+        values = np.concatenate(parts).ravel() if parts else np.zeros(0)
+        return pa.ListArray.from_arrays(np.arange(len(column) + 1, dtype=np.int32) * len(ORDINARY), values)
+
+    return measure(F.col(text))
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+    """Fit on all documents whose label is 0 or 1 (others are ignored; null text counts as empty).
+
+    Only statistics are joined with the labels, so no text is shuffled.
+    """
+    labels = labels.select(F.col(key).alias("id"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = docs.select(F.col(key).alias("id"), statistics_column(text).alias("x")).join(labels, "id").select("x", "label")
     width = len(ORDINARY) + 1
 
     def moments(batches):
         total = np.zeros((2, width, width))
         for batch in batches:
-            labels = np.asarray(batch.column("label"))
-            for texts in text_slices(batch.column("text")):
-                own = labels[texts.first : texts.first + len(texts)]
-                x = np.column_stack([np.ones(len(texts)), statistics(texts)])
-                for k in (0, 1):
-                    total[k] += x[own == k].T @ x[own == k]
+            own = np.asarray(batch.column("label"))
+            x = np.column_stack([np.ones(len(own)), np.asarray(batch.column("x").flatten()).reshape(len(own), -1)])
+            for k in (0, 1):
+                total[k] += x[own == k].T @ x[own == k]
         k, i, j = np.indices(total.shape).reshape(3, -1)
         yield pa.RecordBatch.from_pandas(pd.DataFrame({"k": k, "i": i, "j": j, "v": total.ravel()}), preserve_index=False)
 
@@ -162,6 +176,6 @@ def document_quality(spark: SparkSession, data_dir: str, threshold: float = 0.7)
     """
     docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_corpus(spark, data_dir, "labels").select("doc_id", "quality").where(fold_of("doc_id", 4) != 2)
-    model = learn_quality(docs.join(labels, "doc_id"))
+    model = learn_quality(docs, labels)
     scored = docs.select("doc_id", (fold_of("doc_id", 4) == 2).alias("held_out"), quality_column(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

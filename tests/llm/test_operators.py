@@ -201,4 +201,4 @@ def test_empty_tables(spark):
                   none.select(language.language_column(spark, language.learn_languages(none)))):
         assert table.count() == 0
     with pytest.raises(ValueError):
-        quality.learn_quality(none)
+        quality.learn_quality(none, none)
