@@ -140,58 +140,62 @@ def fit_kmeans(vectors: DataFrame, k: int = 16, max_iter: int = 30, seed: int =
 # ---------------------------------------------------------------- logistic MF
 
 
-def _init_factors(ids: DataFrame, col: str, dim: int, seed: int, scale: float = 0.1) -> DataFrame:
-    vec = F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda p: ((F.pmod(F.xxhash64(F.col(col), p, F.lit(seed)), F.lit(2000003)) / F.lit(2000003.0)) - 0.5) * (2 * scale),
+def _first_factors(ids: DataFrame, col: str, dim: int, seed: int, lead: float) -> DataFrame:
+    """Small random vectors whose first value is ``lead``."""
+    noise = F.transform(
+        F.sequence(F.lit(1), F.lit(dim - 1)),
+        lambda p: (F.pmod(F.xxhash64(F.col(col), p, F.lit(seed)), F.lit(2000003)) / F.lit(2000003.0) - 0.5) * 0.5,
     )
-    return ids.select(F.col(col).alias("idx"), vec.alias("features"))
+    return ids.select(F.col(col).alias("idx"), F.concat(F.array(F.lit(lead)), noise).alias("features"))
 
 
-def _sum_by_dim(grads: DataFrame, key: str, vec: str) -> DataFrame:
-    """Element-wise sum of gradient arrays per key, via (key, position) partial sums."""
-    parts = grads.select(key, F.posexplode(vec).alias("_p", "_v")).groupBy(key, "_p").agg(F.sum("_v").alias("_v"))
-    return parts.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("_p", "_v"))).alias("_e")).select(
-        F.col(key).alias("idx"), F.transform("_e", lambda e: e["_v"]).alias("grad")
+def _improved(examples: DataFrame, own: DataFrame, other: DataFrame, key: str, other_key: str, dim: int, reg: float) -> DataFrame:
+    """``own`` vectors after one step that cannot raise their loss.
+
+    The logistic loss of one vector bends by at most a quarter of the squared
+    lengths of the vectors it meets, so a gradient step divided by that sum
+    never overshoots, whatever the number of examples.
+    """
+    met = examples.join(own.select(F.col("idx").alias(key), F.col("features").alias("_p")), key).join(
+        other.select(F.col("idx").alias(other_key), F.col("features").alias("_q")), other_key
+    )
+    met = met.select(key, "_q", "weight", (F.col("weight") * (F.col("label") - 1 / (1 + F.exp(-dot("_p", "_q"))))).alias("_pull"))
+    sums = met.groupBy(F.col(key).alias("idx")).agg(
+        F.array(*[F.sum(F.col("_pull") * F.col("_q")[p]) for p in range(dim)]).alias("_pull"),
+        (F.sum(F.col("weight") * dot("_q", "_q")) / 4 + reg).alias("_bend"),
     )
+    moved = F.zip_with("features", "_pull", lambda x, pull: x + (pull - reg * x) / F.col("_bend"))
+    return own.join(sums, "idx").select("idx", moved.alias("features"))
 
 
-def _step(factors: DataFrame, grads: DataFrame, counts: DataFrame, lr: float, reg: float) -> DataFrame:
-    joined = factors.join(grads, "idx", "left").join(counts, "idx", "left")
-    new = F.when(
-        F.col("grad").isNull(), F.col("features")
-    ).otherwise(
-        F.zip_with("features", "grad", lambda w, g: w - F.lit(lr) * (g / F.col("_n") + F.lit(reg) * w))
+def logistic_loss(examples: DataFrame, users: DataFrame, games: DataFrame, user: str = "user_idx", item: str = "game_idx") -> float:
+    """Mean log loss of the pair classifier over weighted examples."""
+    scored = examples.join(users.select(F.col("idx").alias(user), F.col("features").alias("_p")), user).join(
+        games.select(F.col("idx").alias(item), F.col("features").alias("_q")), item
     )
-    return joined.select("idx", F.transform(new, lambda x: x.cast("float")).alias("features"))
+    loss = F.log1p(F.exp(F.when(F.col("label") > 0, -dot("_p", "_q")).otherwise(dot("_p", "_q"))))
+    return scored.agg(F.sum(F.col("weight") * loss) / F.sum("weight")).first()[0]
 
 
 def logistic_mf(
-    examples: DataFrame, dim: int = 16, epochs: int = 5, lr: float = 0.5, reg: float = 0.01, seed: int = 42,
+    examples: DataFrame, dim: int = 16, epochs: int = 5, reg: float = 1.0, seed: int = 42,
     user: str = "user_idx", item: str = "game_idx", on_epoch=None,
 ):
     """Factorised pair classifier: P(label=1 | u, i) = sigmoid(p_u . q_i).
 
-    examples: (user, item, label, weight). Full-batch gradient steps; each
-    epoch's factor tables are written to the shared checkpoint folder so the
-    plan stays linear. ``on_epoch(epoch, users, games)`` may return True to stop.
-    Returns (user factors, game factors) as (idx, features) tables.
+    examples: (user, item, label, weight). An epoch improves the game vectors,
+    then the user vectors. Users start with a common first value, so games learn
+    their popularity first. Each epoch's tables are written to the shared
+    checkpoint folder so the plan stays linear. ``on_epoch(epoch, users, games)``
+    may return True to stop. Returns (user factors, game factors) as (idx,
+    features) tables.
     """
     ex = materialize(examples.select(user, item, "label", "weight"), "lmf-examples")
-    U = materialize(_init_factors(ex.select(user).distinct(), user, dim, seed), "lmf-u")
-    V = materialize(_init_factors(ex.select(item).distinct(), item, dim, seed + 1), "lmf-v")
-    u_n = ex.groupBy(F.col(user).alias("idx")).agg(F.sum("weight").alias("_n"))
-    v_n = ex.groupBy(F.col(item).alias("idx")).agg(F.sum("weight").alias("_n"))
+    U = materialize(_first_factors(ex.select(user).distinct(), user, dim, seed, 1.0), "lmf-u")
+    V = materialize(_first_factors(ex.select(item).distinct(), item, dim, seed + 1, 0.0), "lmf-v")
     for epoch in range(1, epochs + 1):
-        j = ex.join(U.select(F.col("idx").alias(user), F.col("features").alias("_p")), user).join(
-            V.select(F.col("idx").alias(item), F.col("features").alias("_q")), item
-        )
-        g = F.col("weight") * (F.lit(1.0) / (F.lit(1.0) + F.exp(-dot("_p", "_q"))) - F.col("label"))
-        j = j.withColumn("_g", g)
-        gu = _sum_by_dim(j.select(user, F.transform("_q", lambda x: x * F.col("_g")).alias("_d")), user, "_d")
-        gv = _sum_by_dim(j.select(item, F.transform("_p", lambda x: x * F.col("_g")).alias("_d")), item, "_d")
-        U = materialize(_step(U, gu, u_n, lr, reg), "lmf-u")
-        V = materialize(_step(V, gv, v_n, lr, reg), "lmf-v")
+        V = materialize(_improved(ex, V, U, item, user, dim, reg), "lmf-v")
+        U = materialize(_improved(ex, U, V, user, item, dim, reg), "lmf-u")
         if on_epoch is not None and on_epoch(epoch, U, V):
             break
     return U, V

@@ -18,7 +18,7 @@ from recspark.operators.core import dense_index, latest_per_key
 from recspark.operators.splits import recency_split, validate_fractions
 from recspark.session import run_dir
 from recspark.sources.feeds import parse_app_details
-from recspark.sources.lake import write_counted, write_table
+from recspark.sources.lake import make_current, write_counted, write_table
 from recspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -35,8 +35,8 @@ def land_bronze(spark: SparkSession, data_dir: str, out_dir: str, ingested_at=No
 
     Ownership rows without steamid are dropped (repeats kept), profiles are
     kept whole, and app details keep one row per appid (latest fetched_at).
-    Each bronze table replaces its earlier contents. A feed that lands no rows
-    is an error.
+    A feed that lands no rows is an error, and the bronze tables then keep their
+    earlier contents; else readers of the current tables find the new ones.
     """
     stamp = F.current_timestamp() if ingested_at is None else F.lit(ingested_at).cast("timestamp")
     owned = read_table(spark, data_dir, "owned_games").filter(F.col("steamid").isNotNull())
@@ -50,6 +50,8 @@ def land_bronze(spark: SparkSession, data_dir: str, out_dir: str, ingested_at=No
             raise RuntimeError(f"bronze feed {feed} landed zero rows")
         log.info("bronze %s: %d rows", feed, rows)
         counts.append((feed, rows))
+    for feed, _ in counts:
+        make_current(spark, f"bronze/{feed}", f"{out_dir}/bronze/{feed}")
     return spark.createDataFrame(counts, "feed STRING, rows BIGINT")
 
 

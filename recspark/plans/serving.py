@@ -18,7 +18,7 @@ from recspark.operators.sessions import assign_sessions
 from recspark.plans.lake import gold_rows
 from recspark.session import run_dir
 from recspark.sources.feeds import parse_app_details, parse_catalogue
-from recspark.sources.lake import write_counted, write_table
+from recspark.sources.lake import publish_table, write_counted
 from recspark.sources.tables import ROUTE_RECOMMENDATIONS, ROUTE_SIMILAR, read_table
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,8 @@ def merged_recs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rec_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the merged serving table into a fresh folder (an atomic switch of the current state)."""
-    out = run_dir(spark, "serving")
-    written, rows = write_counted(merged_recs(spark, data_dir), f"{out}/user_recommendations", "recs")
-    log.info("serving recommendations: %d rows", rows)
-    return written
+    """Publish the merged serving table; readers switch from the earlier state at once."""
+    return publish_table(merged_recs(spark, data_dir), "user_recommendations", f"{run_dir(spark, 'serving')}/user_recommendations")
 
 
 def latest_cohorts_of(updates: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ def cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "serving")
-    return write_table(cohorts(spark, data_dir), f"{out}/user_cohorts")
+    return publish_table(cohorts(spark, data_dir), "user_cohorts", f"{out}/user_cohorts")
 
 
 def cohort_popularity_of(train: DataFrame, user_cohorts: DataFrame) -> DataFrame:
@@ -101,7 +98,7 @@ def cohort_top(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_top_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "serving")
-    return write_table(cohort_top(spark, data_dir), f"{out}/cohort_top")
+    return publish_table(cohort_top(spark, data_dir), "cohort_top", f"{out}/cohort_top")
 
 
 def global_top_of(recs: DataFrame, k: int = LIST_LIMIT) -> DataFrame:
@@ -289,7 +286,7 @@ def game_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def game_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_dir(spark, "serving")
-    return write_table(game_dimension(spark, data_dir), f"{out}/games")
+    return publish_table(game_dimension(spark, data_dir), "games", f"{out}/games")
 
 
 def recs_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from recspark.plans.lake import gold_rows, silver_games_of, silver_layer
 from recspark.plans.serving import cohort_popularity_of, cohorts
 from recspark.session import materialize, run_dir
 from recspark.sources.feeds import parse_app_details
-from recspark.sources.lake import write_counted, write_table
+from recspark.sources.lake import publish_table, read_current, write_table
 from recspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -108,24 +108,33 @@ def user_cohort_kmeans(spark: SparkSession, data_dir: str, k: int = 16) -> DataF
     return write_table(table, f"{out}/user_cohorts")
 
 
-def published_vectors(spark: SparkSession, data_dir: str, dim: int = 64) -> DataFrame:
+def indexed_games(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue rows of the games that have an index."""
     layer = silver_layer(spark, data_dir)
+    details = parse_app_details(read_table(spark, data_dir, "app_details")).details
+    return silver_games_of(details, layer.game_index).filter(F.col("game_idx").isNotNull() & F.col("steam_appid").isNotNull())
+
+
+def published_vectors(spark: SparkSession, data_dir: str, dim: int = 64) -> DataFrame:
     _, _, rows = _factors(spark, data_dir)
     _, games = _split_factors(rows)
-    details = parse_app_details(read_table(spark, data_dir, "app_details")).details
-    silver_games = silver_games_of(details, layer.game_index).filter(
-        F.col("game_idx").isNotNull() & F.col("steam_appid").isNotNull()
-    )
-    return silver_games.join(games.select(F.col("idx").alias("game_idx"), "features"), "game_idx").select(
+    return indexed_games(spark, data_dir).join(games.select(F.col("idx").alias("game_idx"), "features"), "game_idx").select(
         "game_idx", F.col("steam_appid").cast("bigint"), resize("features", dim).alias("embedding")
     )
 
 
 def publish_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the indexed games on game_idx and replace the published vectors."""
     out = run_dir(spark, "vectors")
-    written, rows = write_counted(published_vectors(spark, data_dir), f"{out}/game_embeddings", "vectors")
-    log.info("published %d game vectors", rows)
-    return written
+    publish_table(upserted(read_current(spark, "indexed_games"), indexed_games(spark, data_dir), "game_idx"), "indexed_games", f"{out}/indexed_games")
+    return publish_table(published_vectors(spark, data_dir), "game_embeddings", f"{out}/game_embeddings")
+
+
+def upserted(state: DataFrame | None, changes: DataFrame, key: str) -> DataFrame:
+    """``changes``, and the rows of ``state`` whose key they do not hold."""
+    if state is None:
+        return changes
+    return changes.unionByName(state.join(changes.select(key), key, "left_anti"))
 
 
 def exact_similar(vectors: DataFrame, k: int = 10) -> DataFrame:
@@ -279,6 +288,19 @@ def ranker_features_of(g: DataFrame, candidates: DataFrame, user_cohorts: DataFr
     )
 
 
+def hybrid_features_of(g: DataFrame, candidates: DataFrame, users: DataFrame, games: DataFrame, user_cohorts: DataFrame) -> DataFrame:
+    """Ranker rows of a candidate union, all scored by the same factors.
+
+    ``als_score`` is the product of the user and game vectors whichever
+    retriever proposed the game (0 where one has no vector). Flags, ranks and
+    the second retriever's score (0 where it did not propose the game) are kept.
+    """
+    pairs = candidates.select("user_idx", "game_idx")
+    scored = pairs.join(FX.pair_scores(pairs, users, games), ["user_idx", "game_idx"], "left").na.fill(0.0, ["score"])
+    proposed = candidates.select("user_idx", "game_idx", *RK.PROPOSAL_FEATURES).na.fill(0.0, ["second_score"])
+    return ranker_features_of(g, scored, user_cohorts).join(proposed, ["user_idx", "game_idx"])
+
+
 def ranker_rows(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     g = gold(spark, data_dir)
     cands = cooc_topk(_train(g), k, True, "user_idx", "game_idx")
@@ -373,16 +395,17 @@ def run_hybrid(
     known = materialize(FX.known_items(train), "run-known")
     als_lists = materialize(FX.vector_topk(users, games, known, n_first, zero_based=True), "run-als-top")
     second = materialize(FX.vector_topk(second_users, second_games, known, n_second, zero_based=True), "run-second-top")
-    cands = candidate_union_of(als_lists, second, n_first, n_second)
+    cands = materialize(candidate_union_of(als_lists, second, n_first, n_second), "run-candidates")
     _, clusters = FX.fit_kmeans(users, k=n_cohorts)
     id_map = split_rows.select("user_idx", "user_id").distinct()
     user_cohorts = clusters.select(F.col("idx").alias("user_idx"), F.col("cluster").alias("cohort_id")).join(id_map, "user_idx").select(
         "user_id", "cohort_id"
     )
-    feats = materialize(ranker_features_of(split_rows, cands, user_cohorts), "run-ranker-rows")
+    feats = materialize(hybrid_features_of(split_rows, cands, users, games, user_cohorts), "run-ranker-rows")
     groups = RK.user_groups(feats)
-    ranker = RK.fit_pointwise(groups.filter(F.col("group") == "train"))
-    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats), k), "run-hybrid")
+    inputs = RK.RANKER_FEATURES + RK.PROPOSAL_FEATURES
+    ranker = RK.fit_pointwise(groups.filter(F.col("group") == "train"), inputs)
+    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats, inputs), k), "run-hybrid")
     lists = {
         "als": als_lists.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),
         "second": second.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),

@@ -1,12 +1,25 @@
-"""Writes of lake tables (overwrite semantics) with read-back."""
+"""Writes of lake tables with read-back, and the current version of published tables.
+
+A published table is written to a folder of its own and becomes the current
+version by one row appended to the table's log of versions. Readers see the old
+version or the new one, never a part. Earlier versions stay for running readers;
+remove them by the retention rules of the lake.
+"""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from recspark.session import lake_dir, path_exists
+
+log = logging.getLogger(__name__)
+
+VERSION_LOG = "path STRING, published_at TIMESTAMP"
+
 
 def write_table(
     df: DataFrame,
@@ -34,3 +47,30 @@ def write_counted(df: DataFrame, path: str, name: str) -> tuple[DataFrame, int]:
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     rows = int(obs.get["rows"])
     return df.sparkSession.read.schema(df.schema).parquet(path), rows
+
+
+def _version_log(spark: SparkSession, table: str) -> str:
+    return f"{lake_dir(spark)}/current/{table}"
+
+
+def make_current(spark: SparkSession, table: str, path: str) -> None:
+    """Let readers of ``table`` find the finished version at ``path`` from now on."""
+    entry = spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("published_at"))
+    entry.coalesce(1).write.mode("append").parquet(_version_log(spark, table))
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The version of ``table`` published last; None before the first one."""
+    versions = _version_log(spark, table)
+    if not path_exists(spark, versions):
+        return None
+    latest = spark.read.schema(VERSION_LOG).parquet(versions).agg(F.max_by("path", "published_at")).first()[0]
+    return spark.read.parquet(latest) if latest else None
+
+
+def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
+    """Write ``df`` to the fresh folder ``path``, make it the current version of ``table`` and return it."""
+    written = write_table(df, path, mode="errorifexists")
+    log.info("%s: %d rows published", table, written.count())
+    make_current(df.sparkSession, table, path)
+    return written

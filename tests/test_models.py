@@ -4,7 +4,9 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from recspark.plans import lake, training
+from recspark.operators import factors, metrics, ranking
+from recspark.plans import lake, learned, serving, training
+from recspark.session import materialize
 
 
 def test_als_topk_laws(spark, tiny):
@@ -35,3 +37,35 @@ def test_feature_importances_sum_to_one(spark, tiny):
     total = sum(r["importance"] for r in rows)
     assert len(rows) == 5 and all(r["importance"] >= 0 for r in rows)
     assert total == 0 or abs(total - 1) < 1e-6
+
+
+def test_pair_scorer_learns(spark, data_root):
+    gold = materialize(lake.gold_rows(spark, f"{data_root}/sf0.01"), "gold")
+    train = gold.where("split = 'train'")
+    truth = gold.where("split = 'val'").select("user_idx", "game_idx")
+    examples = materialize(learned.pair_examples(train, gold.agg(F.max("game_idx")).first()[0] + 1), "examples")
+    known, losses, ndcg = factors.known_items(train), [], []
+
+    def measure(epoch, users, games):
+        losses.append(factors.logistic_loss(examples, users, games))
+        top = factors.vector_topk(users, games, known, 10)
+        ndcg.append(metrics.ranking_accuracy(top, truth, 10, "user_idx", "game_idx").first()["ndcg"])
+
+    factors.logistic_mf(examples, epochs=3, on_epoch=measure)
+    assert losses[0] < 0.6 and losses == sorted(losses, reverse=True)
+    assert ndcg[-1] > 0.1  # lists in random order reach 0.03
+
+
+def test_hybrid_candidates_share_one_score_scale(spark, tiny):
+    gold = materialize(lake.gold_rows(spark, tiny), "gold")
+    users = gold.select(F.col("user_idx").alias("idx")).distinct().withColumn("features", F.array(F.col("idx") * 1.0, F.lit(1.0)))
+    games = gold.select(F.col("game_idx").alias("idx")).distinct().withColumn("features", F.array(F.lit(2.0), F.col("idx") * 1.0))
+    schema = "user_idx INT, game_idx INT, score DOUBLE, rank INT"
+    first = spark.createDataFrame([(0, 1, 1.0, 0), (1, 2, 4.0, 0)], schema)
+    second = spark.createDataFrame([(0, 1, 70.0, 1), (0, 3, 90.0, 0)], schema)
+    union = training.candidate_union_of(first, second, 150, 50)
+    rows = training.hybrid_features_of(gold, union, users, games, serving.cohorts(spark, tiny)).collect()
+    found = {(r.user_idx, r.game_idx): r for r in rows}
+    assert len(rows) == 3 and all(r.als_score == 2 * r.user_idx + r.game_idx for r in rows)
+    assert [found[0, 3][c] for c in ranking.PROPOSAL_FEATURES] == [0, 1, 150, 0, 90.0]
+    assert [found[1, 2][c] for c in ranking.PROPOSAL_FEATURES] == [1, 0, 0, 50, 0.0]

@@ -13,7 +13,7 @@ from recspark.functions import text
 from recspark.operators import metrics as M
 from recspark.operators.blocked import blocked_topk
 from recspark.operators.core import dense_index, latest_per_key, top_k
-from recspark.operators.retrieval import cooccurrence_topk, popularity_topk
+from recspark.operators.retrieval import cooccurrence, cooccurrence_topk, popularity_topk
 from recspark.operators.sessions import assign_sessions
 from recspark.operators.splits import most_played_split, recency_split, validate_fractions
 
@@ -203,3 +203,14 @@ def test_sessions_match_sequential_scan(spark):
             expected[(user, rid)] = sid
             prev = t
     assert got == expected
+
+
+def test_cooccurrence_sums_over_blocks_with_a_game_of_all_users(spark):
+    owned = {u: {0, 1 + u % 7, 1 + u % 5} for u in range(60)}
+    df = spark.createDataFrame([(u, g, 1.0) for u, games in owned.items() for g in games], "user_idx INT, item_idx INT, confidence DOUBLE")
+    cells = {(r.i, r.j): r.c for r in cooccurrence(df, block_cells=40).collect()}
+    expected = {(i, j): sum(i in g and j in g for g in owned.values()) for i in range(8) for j in range(8) if i != j}
+    assert cells == {pair: n for pair, n in expected.items() if n}
+    whole = cooccurrence_topk(df, 3)
+    cut = cooccurrence_topk(df, 3, block_rows=50, tile_cells=16)
+    assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, whole.collect()))
