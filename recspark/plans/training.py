@@ -415,7 +415,11 @@ def run_hybrid(
 
 
 def hybrid_training_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Full training job on the ownership data; publishes lists, cohorts and cohort tops; returns metrics."""
+    """Full training job on the ownership data; publishes lists, cohorts and cohort tops; returns metrics.
+
+    The ranker learns from the validation games of most users, so the hybrid's
+    validation figures are optimistic; compare models by their test figures.
+    """
     from recspark.plans.learned import pair_examples
     from recspark.plans.serving import cohort_top_of
 
@@ -445,7 +449,10 @@ def hybrid_training_run(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 
 def content_benchmark_run(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Content data set benchmark: popularity, co-occurrence, ALS, content towers and hybrid, with lifts."""
+    """Content data set benchmark: popularity, co-occurrence, ALS, content towers and hybrid, with lifts.
+
+    As in ``hybrid_training_run``, only the test figures compare the hybrid fairly.
+    """
     from recspark.operators.retrieval import popularity_topk as pop_topk
     from recspark.plans.evaluation import with_lift
     from recspark.plans.learned import two_tower_vectors
