@@ -9,9 +9,8 @@ seen by most users never gathers its examples in one task.
 
 from __future__ import annotations
 
-import itertools
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -36,19 +35,10 @@ class AlsParams:
     seed: int = 42
 
 
-@dataclass
-class AlsGrid:
-    ranks: list[int] = field(default_factory=lambda: [32, 64, 128])
-    regs: list[float] = field(default_factory=lambda: [0.01, 0.05])
-    alphas: list[float] = field(default_factory=lambda: [10.0, 40.0])
-    max_iters: list[int] = field(default_factory=lambda: [10, 15])
-    folds: int = 3
-
-    def configs(self) -> list[AlsParams]:
-        return [
-            AlsParams(rank=r, reg=g, alpha=a, max_iter=m)
-            for r, g, a, m in itertools.product(self.ranks, self.regs, self.alphas, self.max_iters)
-        ]
+ALS_GRID = [
+    AlsParams(rank=rank, reg=reg, alpha=alpha, max_iter=max_iter)
+    for rank in (32, 64, 128) for reg in (0.01, 0.05) for alpha in (10.0, 40.0) for max_iter in (10, 15)
+]
 
 
 def fit_als(train: DataFrame, params: AlsParams, user: str = "user_idx", item: str = "game_idx", rating: str = "confidence") -> ALSModel:
@@ -100,8 +90,11 @@ def vector_topk(
     return out.select(F.col("qid").cast("int").alias(user), "rank", F.col("iid").cast("int").alias(item), "score")
 
 
-def grid_search(train: DataFrame, grid: AlsGrid, seed: int = 42, user: str = "user_idx", item: str = "game_idx", rating: str = "confidence"):
-    """Mean held-out RMSE over ``grid.folds`` folds per configuration; returns (rows, best params).
+def grid_search(
+    train: DataFrame, configs: list[AlsParams], folds: int = 3, seed: int = 42,
+    user: str = "user_idx", item: str = "game_idx", rating: str = "confidence",
+):
+    """Mean held-out RMSE over ``folds`` folds per configuration; returns (rows, best params).
 
     Folds are assigned by a seeded hash of (user, game), so they do not
     depend on partitioning; rows of a fold whose user or game lacks factors
@@ -109,14 +102,14 @@ def grid_search(train: DataFrame, grid: AlsGrid, seed: int = 42, user: str = "us
     """
     data = materialize(
         train.select(user, item, rating).withColumn(
-            "_fold", F.pmod(F.xxhash64(user, item, F.lit(seed)), F.lit(grid.folds)).cast("int")
+            "_fold", F.pmod(F.xxhash64(user, item, F.lit(seed)), F.lit(folds)).cast("int")
         ),
         "als-folds",
     )
     results = []
-    for params in grid.configs():
+    for params in configs:
         errs = []
-        for fold in range(grid.folds):
+        for fold in range(folds):
             model = fit_als(data.filter(F.col("_fold") != fold), params, user, item, rating)
             held = data.filter(F.col("_fold") == fold)
             scored = model.transform(held.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item), rating))

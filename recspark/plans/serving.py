@@ -18,13 +18,14 @@ from recspark.operators.sessions import assign_sessions
 from recspark.plans.lake import gold_rows
 from recspark.session import run_dir
 from recspark.sources.feeds import parse_app_details, parse_catalogue
-from recspark.sources.lake import publish_table, write_counted
+from recspark.sources.lake import publish_table, read_current
 from recspark.sources.tables import ROUTE_RECOMMENDATIONS, ROUTE_SIMILAR, read_table
 
 log = logging.getLogger(__name__)
 
 LIST_LIMIT = 10
 CACHE_TTL_SECONDS = 900
+CACHE_TABLE = "cached_payloads"
 
 
 # ---------------------------------------------------------------- current state
@@ -201,7 +202,7 @@ def cache_warm(
     spark: SparkSession, data_dir: str, as_of=None, top_n: int = 200, limit: int = LIST_LIMIT,
     ttl: int = CACHE_TTL_SECONDS,
 ) -> DataFrame:
-    """Write cached payloads expiring ``ttl`` seconds after ``as_of`` (default: the log's last request)."""
+    """Replace the cached payloads; they expire ``ttl`` seconds after ``as_of`` (default: the log's last request)."""
     log_df = read_table(spark, data_dir, "access_log")
     warmed = cache_warm_of(log_df, merged_recs(spark, data_dir), top_n, limit)
     if as_of is None:
@@ -213,10 +214,28 @@ def cache_warm(
         "user_id", "payload",
         (F.col("_as_of") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl))).alias("expires_at"),
     )
-    out = run_dir(spark, "cache")
-    written, rows = write_counted(warmed, f"{out}/cache", "cache")
-    log.info("cache warmed for %d users", rows)
-    return written
+    return publish_table(warmed, CACHE_TABLE, f"{run_dir(spark, 'cache')}/{CACHE_TABLE}")
+
+
+def cached_lists(spark: SparkSession, at) -> DataFrame | None:
+    """Games of every cached list that is still valid at ``at``: (user_id, rank, steam_appid, score); None without a cache."""
+    entries = read_current(spark, CACHE_TABLE)
+    if entries is None:
+        return None
+    games = F.from_json("payload", "ARRAY<STRUCT<steam_appid: BIGINT, score: DOUBLE>>")
+    valid = entries.where(F.col("expires_at") > F.lit(at).cast("timestamp"))
+    return valid.select("user_id", F.posexplode(games).alias("_place", "_game")).select(
+        "user_id", (F.col("_place") + 1).alias("rank"), "_game.steam_appid", "_game.score"
+    )
+
+
+def invalidate_cached(spark: SparkSession, users: DataFrame) -> DataFrame | None:
+    """Drop the cached lists of ``users`` (user_id), whose next request is answered afresh; returns what is left."""
+    entries = read_current(spark, CACHE_TABLE)
+    if entries is None:
+        return None
+    kept = entries.join(users.select("user_id"), "user_id", "left_anti").select(entries.columns)
+    return publish_table(kept, CACHE_TABLE, f"{run_dir(spark, 'cache')}/{CACHE_TABLE}")
 
 
 def cached_cascade_of(

@@ -78,10 +78,10 @@ def implicit_rating_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     return FX.rmse_of(val.join(scores, ["user_idx", "game_idx"]))
 
 
-def als_grid_search(spark: SparkSession, data_dir: str, grid: FX.AlsGrid | None = None) -> DataFrame:
+def als_grid_search(spark: SparkSession, data_dir: str, configs: list[FX.AlsParams] | None = None) -> DataFrame:
     """Per-configuration mean fold RMSE, the best one marked; the chosen model is refit and saved."""
     g = gold(spark, data_dir)
-    results, best = FX.grid_search(_train(g), grid or FX.AlsGrid())
+    results, best = FX.grid_search(_train(g), configs or FX.ALS_GRID)
     out = run_dir(spark, "als_grid")
     FX.fit_als(_train(g), best).write().overwrite().save(f"{out}/model")
     rows = [(p.rank, float(p.reg), float(p.alpha), p.max_iter, float(r), p == best) for p, r in results]
