@@ -132,6 +132,20 @@ def test_patience_and_common_lines(spark):
     assert got == {1: (rows[0][1], 3, 0), 2: ("other", 3, 2), 3: ("short\nalone", 2, 0), 4: (None, 0, 0), 5: ("", 1, 0), None: (long, 1, 0)}
 
 
+def test_repeated_lines_find_a_partner(spark):
+    assert lines.patience([1, 2, 1, 2, 3, 3], [4, 2, 1, 2, 4, 3, 3, 4]) == [(1, 1), (2, 2), (3, 3), (4, 5), (5, 6)]
+    twice = "a line that stands here more than once\n" * 2
+    rows = [(1, f"{twice}first"), (2, f"second\n{twice}end"), (3, twice + twice), (4, twice + twice)]
+    got = lines.without_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_removed_lines for r in got if r.doc_id in (1, 2)} == {1: 0, 2: 2}
+    assert all(r.n_removed_lines >= 2 for r in got if r.doc_id > 2)
+
+
+def test_unanchored_lines_with_too_many_pairs(monkeypatch):
+    monkeypatch.setattr(lines, "MOST_PAIRS", 3)
+    assert lines.patience([7, 1, 1, 2, 2, 7], [8, 1, 1, 2, 2, 8]) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
 def test_benchmark_passages(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong potions at midnight"
     changed = item.replace("lazy", "sleepy")
