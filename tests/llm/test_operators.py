@@ -137,8 +137,7 @@ def test_repeated_lines_find_a_partner(spark):
     twice = "a line that stands here more than once\n" * 2
     rows = [(1, f"{twice}first"), (2, f"second\n{twice}end"), (3, twice + twice), (4, twice + twice)]
     got = lines.without_common_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.n_removed_lines for r in got if r.doc_id in (1, 2)} == {1: 0, 2: 2}
-    assert all(r.n_removed_lines >= 2 for r in got if r.doc_id > 2)
+    assert {r.doc_id: r.n_removed_lines for r in got} == {1: 0, 2: 2, 3: 4, 4: 5}
 
 
 def test_unanchored_lines_with_too_many_pairs(monkeypatch):
@@ -146,6 +145,17 @@ def test_unanchored_lines_with_too_many_pairs(monkeypatch):
     assert lines.patience([7, 1, 1, 2, 2, 7], [8, 1, 1, 2, 2, 8]) == [(1, 1), (2, 2), (3, 3), (4, 4)]
 
 
+def test_common_lines_in_another_order():
+    assert lines.common_lines([1, 2, 3, 4, 5, 6], [5, 6, 9, 3, 4, 1, 8, 1], [5] * 8, 5) == [0, 1, 3, 4, 5, 7]
+    # Short lines in order do not hide a long one out of order; they go with a long neighbour only.
+    assert lines.common_lines([1, 2, 7, 3, 8, 4], [4, 1, 9, 2, 9, 3], [6, 1, 1, 1, 1, 1], 5) == [0]
+    assert lines.common_lines([1, 2], [1, 2] * 20000, [3] * 40000, 5) == list(range(40000))
+    draw = random.Random(5)
+    for _ in range(300):
+        a, b = ([draw.randrange(12) for _ in range(draw.randrange(15))] for _ in range(2))
+        assert lines.common_lines(a, b, [5] * len(b), 5) == [k for k, line in enumerate(b) if line in a]
+
+
 def test_benchmark_passages(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards brew strong potions at midnight"
     changed = item.replace("lazy", "sleepy")
