@@ -51,7 +51,8 @@ def without_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "
     one; windows are judged on the texts as given. Words are separated by space
     and the control characters tab to carriage return. Returns the key, n_words,
     n_removed and kept (the words left, joined by spaces, as UTF-8 bytes). Null
-    texts have no words. Keys must be unique; rows with a null key are left out.
+    texts have no words. Repeated rows count as one document and all get its
+    result; a key must not have two texts. Rows with a null key are left out.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     unit = word_windows(window)

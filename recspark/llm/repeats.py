@@ -122,7 +122,8 @@ def repeated_windows(
 ) -> DataFrame:
     """Runs of windows that start earlier too: (id, runs array<struct<start, n>>), in units of the text.
 
-    ``docs`` has columns id and text. ``same(pieces, windows)`` gets pieces in
+    ``docs`` has columns id and text; rows with one id have one text and count
+    as one document. ``same(pieces, windows)`` gets pieces in
     document order and the number of windows of each, and marks, for each
     piece, the windows that a window before them equals.
     """
@@ -137,8 +138,11 @@ def repeated_windows(
                 own = ids[texts.first + owner]
                 order = np.lexsort((start, own, content, anchor))
                 owner, start, n, anchor, content, own = (x[order] for x in (owner, start, n, anchor, content, own))
-                again = np.zeros(len(own), bool)
-                again[1:] = (anchor[1:] == anchor[:-1]) & (content[1:] == content[:-1])
+                new = np.ones(len(own), bool)
+                new[1:] = (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])
+                earliest = np.flatnonzero(new)[np.cumsum(new) - 1]
+                # A repeated row has the same id and start: one occurrence, not a repeat of itself.
+                again = (own != own[earliest]) | (start != start[earliest])
                 anchor[again] = mix(own[again].astype(np.uint64))
                 content[again] = mix(start[again].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
@@ -151,7 +155,7 @@ def repeated_windows(
     judged = docs.sparkSession.sql(f"""
         SELECT anchor, id, start, abs(n) AS n, (n < 0 OR place > 1) AS repeated
         FROM (SELECT *, min(content) OVER (PARTITION BY anchor) AS low, max(content) OVER (PARTITION BY anchor) AS high
-              FROM (SELECT *, row_number() OVER (PARTITION BY anchor, content ORDER BY id, start) AS place
+              FROM (SELECT *, rank() OVER (PARTITION BY anchor, content ORDER BY id, start) AS place
                     FROM (SELECT /*+ REPARTITION(anchor) */ * FROM {view})))
         WHERE n < 0 OR place > 1 OR low < high""")
     judged = materialize(judged, "stretches")
@@ -162,7 +166,7 @@ def repeated_windows(
     shards = max(1, -(-edges.count() // shard))
     # At most one crowded anchor for every ``shard`` edges.
     edges = edges.join(F.broadcast(crowded), "anchor", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    wanted = edges.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "n", "blocks")).alias("edges"))
+    wanted = edges.groupBy("id").agg(F.collect_set(F.struct("anchor", "start", "n", "blocks")).alias("edges"))
     texts = docs.select("id", packed(F.col("text")).alias("text"))
 
     def cut(batches):
@@ -194,6 +198,9 @@ def repeated_windows(
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks().sort_by([("id", "ascending"), ("start", "ascending")])
+        ids, start = np.asarray(table.column("id")), np.asarray(table.column("start"))
+        # Repeated rows bring the same piece again.
+        table = table.filter(pa.array(np.append(True, (ids[1:] != ids[:-1]) | (start[1:] != start[:-1])))).combine_chunks()
         n, start = np.asarray(table.column("n")).astype(np.int64), np.asarray(table.column("start"))
         marks = same(table.column("piece").to_pylist(), n)
         row = np.repeat(np.arange(len(n)), n)
@@ -205,7 +212,7 @@ def repeated_windows(
 
     compared = pieces.groupBy("shard", "i", "j").applyInArrow(compare, "id long, start int, n int")
     repeated = judged.where("repeated").select("id", "start", "n").union(compared)
-    return repeated.groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    return repeated.groupBy("id").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
 
 
 def without_repeats(docs: DataFrame, runs: DataFrame, unit: Unit, joiner: bytes) -> DataFrame:

@@ -61,7 +61,8 @@ def without_repeated_bytes(docs: DataFrame, key: str = "doc_id", text: str = "te
     one; overlaps count, matches never cross documents, and strings are judged
     on the texts as given. Returns the key, n_bytes, n_removed, n_spans (maximal
     removed runs) and kept (the bytes left, which may cut a character). Null
-    counts as empty. Keys must be unique; rows with a null key are left out.
+    counts as empty. Repeated rows count as one document and all get its result;
+    a key must not have two texts. Rows with a null key are left out.
     """
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null")
     unit = byte_windows(window)

@@ -65,6 +65,17 @@ def test_repeated_bytes(docs):
         assert bytes(got[k].kept) == bytes(b for b, g in zip(data, gone, strict=True) if not g)
 
 
+@pytest.mark.parametrize("parts", [1, 7])
+def test_repeated_rows_keep_one_result(docs, parts):
+    rows = docs.select("doc_id", "text")
+    again = rows.union(rows.where("doc_id % 2 = 0")).union(rows.where("doc_id % 4 = 0")).repartition(parts)
+    for find in (phrases.without_repeated_phrases, suffixes.without_repeated_bytes):
+        once = {r.doc_id: r for r in find(rows).collect()}
+        got = find(again).collect()
+        assert collections.Counter(r.doc_id for r in got) == {k: 1 + (k % 2 == 0) + (k % 4 == 0) for k in once}
+        assert all(r == once[r.doc_id] for r in got)
+
+
 def test_crowded_anchors_are_dealt_out_in_blocks(spark):
     rows = [(k, f"start{k} " + " ".join(f"w{i}" for i in range(19)) + f" end{k % 7}") for k in range(60)]
     table = spark.createDataFrame(rows, "id long, text string")
