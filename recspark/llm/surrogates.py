@@ -8,7 +8,8 @@ again, so different entities stay different and one entity has one surrogate in
 all documents. A mention keeps its format: digits become digits, letters letters
 of the same case, signs stay. Names get names of the same gender and script;
 given names and surnames are entities of their own, so that a person mentioned
-by surname alone is still the same person.
+by surname alone is still the same person. Names are recognised by a title; the
+same names without one are then replaced in the rest of the document.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from recspark.session import materialize
 
 MASCULINE = ("Mr", "Sir", "Herr", "Señor", "Sr", "Don", "Monsieur", "Господин")
 FEMININE = ("Mrs", "Ms", "Miss", "Frau", "Señora", "Sra", "Doña", "Madame", "Mme", "Mlle", "Госпожа")
+# Titles that tell no gender; several may follow each other, also before or after the others.
+NEUTRAL = ("Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор")
 GIVEN_NAMES = {
     "m latin": "Adam Bruno Carl David Emil Felix Hugo Ivan Jonas Leon Martin Noel Oscar Paul Simon Victor".split(),
     "f latin": "Alma Bella Clara Diana Emma Flora Greta Helena Ida Julia Laura Maria Nora Olivia Rosa Sofia".split(),
@@ -31,14 +34,24 @@ SYLLABLES = {
     "latin": "ba del fin gar hol jen kas lor men nor pel rin sal tor vek win".split(),
     "cyrillic": "бар вол гор дан ков лин мар нов пет рин сав тор фил хар чер шан".split(),
 }
-NAME = r"\p{Lu}[\p{L}'’-]+"
+# Inner signs belong to a name, a possessive 's does not.
+NAME = r"\p{Lu}(?:\p{L}|['’-](?!s(?!\p{L}))(?=\p{L}))+"
+TITLE = rf"(?:{'|'.join(MASCULINE + FEMININE + NEUTRAL)})\.?"
+# Initials and particles stay as they are.
+PARTICLE = r"(?:\p{Lu}\.|von|van|vom|zu|zur|der|den|de|del|della|di|da|du|la|le)"
+BARE = rf"(?<!\p{{L}}){NAME}"
 PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
     "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])",
-    "name": rf"(?<!\p{{L}})(?:{'|'.join(MASCULINE + FEMININE)})\.? {NAME}(?: {NAME})?",
+    # Numbers without a country code: groups of 3, 3 and 4 digits, an area code after 0, pairs after 0, and 8 with a code.
+    "national": r"(?<![\p{L}\p{N}+.,/-])(?:(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[0-9]{3}[ .-][0-9]{4}"
+                r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,5}){0,3}"
+                r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})"
+                r"|8[ -]?\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![\p{L}\p{N}])",
+    "name": rf"(?<!\p{{L}}){TITLE}(?: {TITLE})* (?:{PARTICLE} )*{NAME}(?: (?:{PARTICLE} )*{NAME}){{0,3}}",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 
@@ -54,20 +67,23 @@ def kind_of(mention: Column) -> Column:
     return kind
 
 
-def name_kind(word: Column, given: Column, title: Column) -> Column:
+def name_kind(word: Column, given: Column, mention: Column) -> Column:
     script = F.when(word.rlike(r"\p{IsCyrillic}"), "cyrillic").otherwise("latin")
-    gender = F.when(F.regexp_replace(title, r"\.", "").isin(*FEMININE), "f ").otherwise("m ")
+    gender = F.when(mention.rlike(rf"^(?:{TITLE} )*(?:{'|'.join(FEMININE)})\.? "), "f ").otherwise("m ")
     return F.when(given, F.concat(F.lit("given "), gender, script)).otherwise(F.concat(F.lit("surname "), script))
 
 
 def entity_words(mention: Column) -> Column:
-    """Entities of a mention: array<struct<kind, entity>>; a name has one for each word after the title."""
+    """Entities of a mention: array<struct<kind, entity, word>>; a name has one for each word, titles and particles being ``kept``."""
     words = F.split(mention, " ")
     last = F.size(words) - 1
-    name = F.transform(F.slice(words, 2, 2), lambda w, k: F.struct(
-        name_kind(w, k + 1 < last, F.get(words, F.lit(0))).alias("kind"), F.lower(w).alias("entity")))
-    other = F.when(kind_of(mention).isin("phone", "card"), F.regexp_replace(mention, "[^0-9]", "")).otherwise(F.lower(mention))
-    return F.when(kind_of(mention) == "name", name).otherwise(F.array(F.struct(kind_of(mention).alias("kind"), other.alias("entity"))))
+    name = F.transform(words, lambda w, k: F.when(
+        w.rlike(f"^(?:{TITLE}|{PARTICLE})$"), F.struct(F.lit("kept").alias("kind"), w.alias("entity"), w.alias("word"))).otherwise(
+        F.struct(name_kind(w, k < last, mention).alias("kind"), F.lower(w).alias("entity"), w.alias("word"))))
+    number = kind_of(mention).isin("phone", "card", "national")
+    other = F.when(number, F.regexp_replace(mention, "[^0-9]", "")).otherwise(F.lower(mention))
+    return F.when(kind_of(mention) == "name", name).otherwise(
+        F.array(F.struct(kind_of(mention).alias("kind"), other.alias("entity"), mention.alias("word"))))
 
 
 # 64 keyed bytes in hexadecimal, new ones for every attempt; place k (from 0) draws one of n.
@@ -78,7 +94,7 @@ DRAW = "cast(conv(substr(draws, {place} % 64 * 2 + 1, 2), 16, 10) AS int) % {n}"
 def refilled(entity: str) -> str:
     """Letters and digits drawn anew, other signs kept; the phone's country code and the domain's last label stay."""
     step = f"""CASE
-        WHEN kind = 'phone' AND k = 0 OR kind = 'email' AND k >= length(entity) - length(substring_index(entity, '.', -1)) THEN c
+        WHEN kind IN ('phone', 'national') AND k = 0 OR kind = 'email' AND k >= length(entity) - length(substring_index(entity, '.', -1)) THEN c
         WHEN kind = 'secret' THEN substr('0123456789abcdef', 1 + {DRAW.format(place='k', n=16)}, 1)
         WHEN c RLIKE '[0-9]' THEN cast({DRAW.format(place='k', n=10)} AS string)
         WHEN c RLIKE '\\\\p{{L}}' THEN substr('abcdefghijklmnopqrstuvwxyz', 1 + {DRAW.format(place='k', n=26)}, 1)
@@ -136,15 +152,25 @@ def in_format(mention: str, surrogate: str) -> str:
     digits = f"""aggregate(split({mention}, ''), struct('' AS text, 1 AS k),
         (a, c) -> if(c RLIKE '[0-9]', struct(concat(a.text, substr({surrogate}, a.k, 1)) AS text, a.k + 1 AS k), struct(concat(a.text, c) AS text, a.k AS k)),
         a -> a.text)"""
-    return f"CASE WHEN kind IN ('phone', 'card') THEN {digits} WHEN kind IN ('secret', 'email') THEN {same_length} ELSE {surrogate} END"
+    return f"CASE WHEN kind IN ('phone', 'card', 'national') THEN {digits} WHEN kind IN ('secret', 'email') THEN {same_length} ELSE {surrogate} END"
+
+
+def renamed_words(text: Column, names: Column) -> Column:
+    """Struct of the text with the names of a map replaced, also before a genitive s, and their number."""
+    words = F.regexp_extract_all(text, F.lit(BARE), F.lit(0))
+    stem = lambda w: F.regexp_replace(w, "s$", "")
+    new = lambda w: F.coalesce(F.element_at(names, w), F.when(w.endswith("s"), F.concat(F.element_at(names, stem(w)), F.lit("s"))))
+    pieces = F.zip_with(F.split(text, BARE, -1), words, lambda gap, w: F.concat(gap, F.coalesce(new(w), w, F.lit(""))))
+    return F.struct(F.array_join(pieces, "").alias("text"), F.size(F.filter(words, lambda w: new(w).isNotNull())).alias("n"))
 
 
 def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts with every detected entity replaced: (key, text, n_entities).
 
-    Detected are e-mail addresses, phone numbers with a country code, IPv4
-    addresses, card numbers, hexadecimal secrets and names after a title. Other
-    text is untouched. The same ``secret`` gives the same surrogates again for
+    Detected are e-mail addresses, phone numbers with a country code or in common
+    national forms, IPv4 addresses, card numbers, hexadecimal secrets, names of up
+    to four words after a title, and the words of these names wherever else the
+    same text has them. Other text is untouched. The same ``secret`` gives the same surrogates again for
     the same corpus. Null texts stay null. Rows keep their number, also those
     with null or repeated keys.
     """
@@ -153,17 +179,29 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
     marked = rows.where(has).select("id", "text", F.explode(F.array(found)).alias("mentions"))
     mentions = materialize(marked.select(F.explode("mentions").alias("mention")).distinct(), "mentions")
-    words = mentions.select("mention", F.posexplode(entity_words(F.col("mention"))).alias("place", "e")).select("mention", "place", "e.kind", "e.entity")
-    table = surrogate_table(words.select("kind", "entity"), secret)
-    renamed = words.join(table, ["kind", "entity"]).withColumn("new", F.expr(in_format("mention", "surrogate")))
-    renamed = renamed.groupBy("mention").agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("place", "new"))), lambda x: x["new"]), " ").alias("new"), F.max(F.col("kind").rlike("^(given|surname)")).alias("named"))
-    renamed = renamed.select("mention", F.when(F.col("named"), F.concat_ws(" ", F.substring_index("mention", " ", 1), "new")).otherwise(F.col("new")).alias("new"))
+    words = mentions.select("mention", F.posexplode(entity_words(F.col("mention"))).alias("place", "e")).select("mention", "place", "e.*")
+    table = surrogate_table(words.where("kind != 'kept'").select("kind", "entity"), secret)
+    renamed = words.join(table, ["kind", "entity"], "left").withColumn(
+        "new", F.when(F.col("kind") == "kept", F.col("word")).otherwise(F.expr(in_format("mention", "surrogate"))))
+    renamed = materialize(renamed.select("mention", "place", "kind", "word", "new"), "renamed")
+    # A name in the spelling of its mention, in capitals, and with one capital.
+    spellings = F.array(F.struct("word", "new"), F.struct(F.upper("word").alias("word"), F.upper("new").alias("new")),
+                        F.struct(F.initcap("word").alias("word"), F.col("new")))
+    names = renamed.where("kind RLIKE '^(given|surname)'").select("mention", F.explode(spellings).alias("s")).select("mention", "s.*")
+    renamed = renamed.groupBy("mention").agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(F.struct("place", "new"))), lambda x: x["new"]), " ").alias("new"))
     # A row of its own for every text, as keys may repeat.
     rows_of = materialize(marked.withColumn("row", F.monotonically_increasing_id()), "marked")
-    looked_up = rows_of.select("row", F.explode(F.array_distinct("mentions")).alias("mention")).join(renamed, "mention")
-    looked_up = looked_up.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
-    pieces = F.zip_with(F.split("text", ANY, -1), "mentions", lambda gap, m: F.concat(gap, F.when(m.isNull(), "").otherwise(F.element_at("new", m))))
-    changed = rows_of.join(looked_up, "row").select("id", F.array_join(pieces, "").alias("text"), F.size("mentions").alias("n_entities"))
+    said = rows_of.select("row", F.explode(F.array_distinct("mentions")).alias("mention"))
+    looked_up = said.join(renamed, "mention").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
+    known = said.join(names, "mention").groupBy("row", "word").agg(F.min("new").alias("new"))
+    known = known.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias("names"))
+    gaps = F.transform(F.split("text", ANY, -1), lambda gap: F.when(
+        F.col("names").isNull(), F.struct(gap.alias("text"), F.lit(0).alias("n"))).otherwise(renamed_words(gap, F.col("names"))))
+    pieces = F.zip_with("gaps", "mentions", lambda gap, m: F.concat(gap["text"], F.when(m.isNull(), "").otherwise(F.element_at("new", m))))
+    changed = rows_of.join(looked_up, "row").join(known, "row", "left").withColumn("gaps", gaps).select(
+        "id", F.array_join(pieces, "").alias("text"),
+        (F.size("mentions") + F.aggregate("gaps", F.lit(0), lambda n, gap: n + gap["n"])).alias("n_entities"))
     return rows.where(~has).select("id", "text", F.lit(0).alias("n_entities")).union(changed).toDF(key, text, "n_entities")
 
 

@@ -198,6 +198,23 @@ def test_surrogates(spark):
     assert surrogates.surrogate_table(entities, "key").select("surrogate").distinct().count() == 400
 
 
+def test_surrogates_of_names_without_title_and_national_numbers(spark):
+    # All persons and numbers are made up for the test.
+    rows = [(1, "Mrs. Anna Schmidt called. Schmidt left, and Anna's car with SCHMIDT on it too."),
+            (2, "Prof. Dr. Karl Maria von Lindberg spoke; Lindbergs talk was long. Schmidt is a word here."),
+            (3, "Call (555) 234-5678, 555-234-5678, 030 1234567, 01 23 45 67 89 or 8 (495) 123-45-67."),
+            (4, "On 05-12-2020 and 2020-10-11 it cost 1 234 567, version 0.12.3.")]
+    got = {r.doc_id: r for r in surrogates.with_surrogates(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    given, surname = re.match(r"Mrs\. (\w+) (\w+) called", got[1].text).groups()
+    assert got[1].text == f"Mrs. {given} {surname} called. {surname} left, and {given}'s car with {surname.upper()} on it too."
+    assert "Schmidt" not in got[1].text and got[1].n_entities == 4
+    surname = re.match(r"Prof\. Dr\. \w+ \w+ von (\w+) spoke", got[2].text)[1]
+    assert not re.search("Karl|Maria|Lindberg", got[2].text) and got[2].text.endswith(f"; {surname}s talk was long. Schmidt is a word here.")
+    assert got[3].n_entities == 5 and not re.search("234-5678|1234567|23 45 67|123-45", got[3].text)
+    assert re.sub("[0-9]", "0", got[3].text) == re.sub("[0-9]", "0", rows[2][1])
+    assert (got[4].text, got[4].n_entities) == (rows[3][1], 0)
+
+
 def test_language_and_odd_texts(spark):
     english, german = "the house and the garden with the trees", "das haus und der garten mit den bäumen"
     model = language.fit_model({"de": [german] * 2, "en": [english] * 2})
