@@ -9,9 +9,10 @@ from recspark.sources.tables import table_path
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"
 LABELS = "doc_id BIGINT, quality INT, toxic INT"
 BENCHMARK = "item_id BIGINT, text STRING"
+PAGES = "page_id BIGINT, url STRING, html STRING"
 EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
-SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK, "embeddings": EMBEDDINGS}
+SCHEMAS = {"documents": DOCUMENTS, "labels": LABELS, "benchmark": BENCHMARK, "pages": PAGES, "embeddings": EMBEDDINGS}
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
