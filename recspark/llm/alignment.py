@@ -5,12 +5,13 @@ aligned once, however many documents hold it; counts are weighted by its number
 of documents, and every document then takes over the measures of its text.
 
 Neither tokenizer has a token that goes on after a space behind another sign.
-Texts are cut there, and the alignment of a stretch is remembered by its text.
+Texts are cut there, and the ids of a stretch are remembered by its text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
 import json
 import os
 import re
@@ -32,39 +33,33 @@ BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 CUT = re.compile(r" (?<=\S )(?=.)", re.DOTALL)
 SPACE_SIGN = "▁"
 BLOCK_LINKS = 1 << 20
+SLICE_CHARS = 1 << 20
 MEASURES = ["n_a", "n_b", "n_groups", "n_links"]
 
 
-def aligned(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> tuple[list[tuple[int, int]], str, int]:
-    """Overlapping pairs, the groups as text, and their number, for two tokenizations of the same bytes.
+def alignment_of(a: np.ndarray, b: np.ndarray, a_sizes: np.ndarray, b_sizes: np.ndarray):
+    """How two tokenizations of the same bytes overlap, from the sizes of their tokens.
 
-    A group ends where a token of either side ends: ``a1,a2|b1;a3|b2,b3``.
+    Returns the places in ``a`` and in ``b`` of the two tokens of every link, and
+    for both sides the number of earlier groups at every token. A group is a
+    shortest run of bytes that ends with a token on both sides.
     """
-    links, groups = [], []
-    i = j = first_i = first_j = 0
-    end_a, end_b = a_sizes[a[0]], b_sizes[b[0]]
-    while True:
-        links.append((a[i], b[j]))
-        step_a, step_b = end_a <= end_b, end_b <= end_a
-        i, j = i + step_a, j + step_b
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[first_i:i])) + "|" + ",".join(map(str, b[first_j:j])))
-            if i == len(a):
-                return links, ";".join(groups), len(groups)
-            first_i, first_j = i, j
-        if step_a:
-            end_a += a_sizes[a[i]]
-        if step_b:
-            end_b += b_sizes[b[j]]
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    in_b, in_a = np.searchsorted(b_ends, a_ends), np.searchsorted(a_ends, b_ends)
+    closes_a, closes_b = b_ends[in_b] == a_ends, a_ends[in_a] == b_ends
+    # A stretch of bytes between two ends, of whichever side, lies in one token of each.
+    links_a = np.concatenate([np.arange(len(a)), in_a[~closes_b]])
+    links_b = np.concatenate([in_b, np.flatnonzero(~closes_b)])
+    return links_a, links_b, np.cumsum(closes_a) - closes_a, np.cumsum(closes_b) - closes_b
 
 
 class Aligner:
     """Aligns texts under a byte-level BPE (A) and a piece model that marks spaces (B).
 
-    Keeps the alignments of up to ``remembered`` stretches between calls.
+    Keeps the ids of up to ``remembered`` stretches of text between calls.
     """
 
-    def __init__(self, byte_definition: str, piece_model: bytes, remembered: int = 300_000):
+    def __init__(self, byte_definition: str, piece_model: bytes, remembered: int = 500_000):
         definition = json.loads(byte_definition)
         steps = definition["pre_tokenizer"]
         if definition["normalizer"] or steps["type"] != "ByteLevel" or steps["add_prefix_space"] or not steps["use_regex"]:
@@ -82,54 +77,73 @@ class Aligner:
         self.b_bytes = [
             bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE_SIGN, " ").encode() for i, piece in enumerate(pieces)
         ]
-        self.a_sizes, self.b_sizes = [*map(len, self.a_bytes)], [*map(len, self.b_bytes)]
+        self.sizes = [np.array([*map(len, x)]) for x in (self.a_bytes, self.b_bytes)]
+        self.written = [f"{i}{sign}" for i in range(max(len(self.a_bytes), len(pieces))) for sign in ",|;"]
         self.remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
         self.known: dict[str, int] = {}
-        self.groups: list[str] = []
-        self.numbers = np.zeros((0, 5), np.int64)  # n_a, n_b, n_groups, n_links, whether the bytes are lost
-        self.first, self.pairs = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.lost = np.zeros(0, bool)  # stretches that the tokens do not give back
+        self.ids = [np.zeros(0, np.int32)] * 2
+        self.first, self.counts = ([np.zeros(0, np.int64)] * 2 for _ in range(2))
 
     def _learn(self, stretches: list[str]) -> None:
         spaced = [" " + x for x in stretches]
-        numbers, pairs = [], []
-        encoded = zip(spaced, self.a.encode_batch(spaced, add_special_tokens=False), self.b.encode(stretches, num_threads=1), strict=True)
-        for text, a, b in encoded:
-            a, data = a.ids, text.encode()
-            if b"".join([self.a_bytes[i] for i in a]) == data == b"".join([self.b_bytes[i] for i in b]):
-                links, groups, n = aligned(a, b, self.a_sizes, self.b_sizes)
-                numbers.append((len(a), len(b), n, len(links), 0))
-                pairs += [x * len(self.b_sizes) + y for x, y in links]
-            else:
-                groups = ""
-                numbers.append((0, 0, 0, 0, 1))
-            self.groups.append(groups)
-        numbers = np.array(numbers, np.int64)
-        self.first = np.append(self.first, len(self.pairs) + np.cumsum(numbers[:, 3]) - numbers[:, 3])
-        self.numbers = np.concatenate([self.numbers, numbers])
-        self.pairs = np.append(self.pairs, np.array(pairs, np.int64))
-
-    def align(self, text: str) -> tuple[np.ndarray, str, np.ndarray]:
-        """The four ``MEASURES`` of a text, its groups, and a number for each link (A id * size of B + B id).
+        a = [x.ids for x in self.a.encode_batch(spaced, add_special_tokens=False)]
+        b = self.b.encode(stretches, num_threads=1)
+        same = [
+            b"".join([self.a_bytes[i] for i in x]) == text.encode() == b"".join([self.b_bytes[i] for i in y])
+            for text, x, y in zip(spaced, a, b, strict=True)
+        ]
+        self.lost = np.append(self.lost, ~np.array(same))
+        for side, ids in enumerate((a, b)):
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            self.first[side] = np.append(self.first[side], len(self.ids[side]) + np.cumsum(counts) - counts)
+            self.counts[side] = np.append(self.counts[side], counts)
+            self.ids[side] = np.append(self.ids[side], np.fromiter(itertools.chain.from_iterable(ids), np.int32, counts.sum()))
+
+    def align(self, texts: list[str]) -> tuple[np.ndarray, list[str], list[np.ndarray]]:
+        """For every text its four ``MEASURES``, its groups, and a number for each link (A id * size of B + B id).
 
         A text that is empty, or that the tokens of either side do not give back, has none.
         """
-        if not text:
-            return np.zeros(4, np.int64), "", np.zeros(0, np.int64)
-        stretches = CUT.split(text)
+        stretches = [CUT.split(text) if text else [] for text in texts]
         if len(self.known) > self.remembered:
             self._forget()
-        if new := [x for x in dict.fromkeys(stretches) if x not in self.known]:
+        if new := [x for x in dict.fromkeys(itertools.chain.from_iterable(stretches)) if x not in self.known]:
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
             self._learn(new)
-        codes = [*map(self.known.__getitem__, stretches)]
-        numbers = self.numbers[codes]
-        total = numbers.sum(axis=0)
-        if total[4]:
-            return self.align("")
-        return total[:4], ";".join(map(self.groups.__getitem__, codes)), take_runs(self.pairs, self.first[codes], numbers[:, 3])
+        owner = np.repeat(np.arange(len(texts)), [*map(len, stretches)])
+        codes = np.fromiter(map(self.known.__getitem__, itertools.chain.from_iterable(stretches)), np.int64, len(owner))
+        kept = np.bincount(owner, self.lost[codes], len(texts))[owner] == 0
+        owner, codes = owner[kept], codes[kept]
+        if not len(codes):
+            return np.zeros((len(texts), 4), np.int64), [""] * len(texts), [np.zeros(0, np.int64)] * len(texts)
+        (a, text_a), (b, text_b) = (
+            (take_runs(ids, first[codes], counts[codes]), np.repeat(owner, counts[codes]))
+            for ids, first, counts in zip(self.ids, self.first, self.counts, strict=True)
+        )
+        links_a, links_b, group_a, group_b = alignment_of(a, b, self.sizes[0][a], self.sizes[1][b])
+        groups = np.arange(group_a[-1] + 1)
+        last_a, last_b = np.searchsorted(group_a, groups, "right"), np.searchsorted(group_b, groups, "right")
+        # Ids as written, with the sign behind each: the A ids of a group, then its B ids.
+        signs = np.empty(len(a) + len(b), np.int64)
+        places_a = np.arange(len(a)) + np.append(0, last_b)[group_a]
+        signs[places_a] = a.astype(np.int64) * 3
+        signs[np.arange(len(b)) + last_a[group_b]] = b.astype(np.int64) * 3
+        signs[last_a + np.append(0, last_b[:-1]) - 1] += 1
+        signs[last_a + last_b - 1] += 2
+        written = [*map(self.written.__getitem__, signs.tolist())]
+        n_a, n_b = np.bincount(text_a, minlength=len(texts)), np.bincount(text_b, minlength=len(texts))
+        ends = np.cumsum(n_a + n_b)
+        texts_written = ["".join(written[end - n : end])[:-1] for end, n in zip(ends.tolist(), (n_a + n_b).tolist(), strict=True)]
+        of_link = text_a[links_a]
+        order = np.argsort(of_link, kind="stable")
+        n_links = np.bincount(of_link, minlength=len(texts))
+        pairs = np.split((a[links_a].astype(np.int64) * len(self.b_bytes) + b[links_b])[order], np.cumsum(n_links)[:-1])
+        n_groups = np.bincount(text_a[last_a - 1], minlength=len(texts))
+        return np.stack([n_a, n_b, n_groups, n_links], axis=1), texts_written, pairs
 
 
 class _Shared:
@@ -170,6 +184,20 @@ def token_alignments(docs: DataFrame, folder: str | None = None, key: str = "doc
     content = docs.select(F.col(key).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     distinct = content.groupBy("text").agg(F.count("*").alias("copies"))
 
+    def slices(batches):
+        """Texts and their copies, about a million characters at a time."""
+        texts, copies, size = [], [], 0
+        for batch in batches:
+            for text, n in zip(batch.column("text"), batch.column("copies"), strict=True):
+                texts.append(text.as_py())
+                copies.append(n.as_py())
+                size += len(texts[-1])
+                if size >= SLICE_CHARS:
+                    yield texts, copies
+                    texts, copies, size = [], [], 0
+        if texts:
+            yield texts, copies
+
     def align(batches):
         """Rows of texts in blocks; a block's first row lists its distinct pairs and the documents that hold them."""
         rows, links, size = [], [], 0
@@ -188,12 +216,10 @@ def token_alignments(docs: DataFrame, folder: str | None = None, key: str = "doc
                 [*table.columns, pa.array(np.full(len(rows), name)), pa.ListArray.from_arrays(first, pairs), pa.ListArray.from_arrays(first, holders)],
                 [*schema.names, "block", "pairs", "holders"])
 
-        for batch in batches:
-            for content, copies in zip(batch.column("text"), batch.column("copies"), strict=True):
-                content = content.as_py()
-                numbers, groups, pairs = shared.aligner().align(content)
+        for texts, copies in slices(batches):
+            for content, n, numbers, groups, pairs in zip(texts, copies, *shared.aligner().align(texts), strict=True):
                 rows.append({
-                    "digest": hashlib.sha256(content.encode()).digest(), "copies": copies.as_py(), **dict(zip(MEASURES, numbers.tolist(), strict=True)),
+                    "digest": hashlib.sha256(content.encode()).digest(), "copies": n, **dict(zip(MEASURES, numbers.tolist(), strict=True)),
                     "groups_sha256": hashlib.sha256(groups.encode()).hexdigest() if groups else "",
                 })
                 links.append(pairs)

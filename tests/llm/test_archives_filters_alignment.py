@@ -137,7 +137,7 @@ def whole_text_alignment(rows, folder):
         if not text or any(b"".join(t[i] for i in x) != (" " + text).encode() for t, x in ((data.a_bytes, a), (data.b_bytes, b))):
             found.append(None)
             continue
-        ends = [np.cumsum([sizes[i] for i in x]) for sizes, x in ((data.a_sizes, a), (data.b_sizes, b))]
+        ends = [np.cumsum([sizes[i] for i in x]) for sizes, x in ((data.sizes[0], a), (data.sizes[1], b))]
         cuts, all_ends = np.intersect1d(*ends), np.union1d(*ends)
         links = [(a[i], b[j]) for i, j in zip(*(np.searchsorted(x, all_ends) for x in ends), strict=True)]
         sides = [[",".join(map(str, part)) for part in np.split(ids, np.searchsorted(x, cuts)[:-1] + 1)] for ids, x in zip((a, b), ends, strict=True)]
