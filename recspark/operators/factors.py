@@ -10,8 +10,10 @@ seen by most users never gathers its examples in one task.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -24,6 +26,8 @@ from recspark.session import materialize
 
 log = logging.getLogger(__name__)
 
+ROWS_PER_BLOCK = 500_000
+
 
 @dataclass
 class AlsParams:
@@ -33,6 +37,7 @@ class AlsParams:
     reg: float = 0.05
     nonnegative: bool = True
     seed: int = 42
+    blocks: int | None = None  # partitions of users and of games; None: as many as ALS makes by default
 
 
 ALS_GRID = [
@@ -48,6 +53,8 @@ def fit_als(train: DataFrame, params: AlsParams, user: str = "user_idx", item: s
         nonnegative=params.nonnegative, implicitPrefs=True, seed=params.seed,
         userCol=user, itemCol=item, ratingCol=rating, coldStartStrategy="drop",
     )
+    if params.blocks:
+        als = als.setNumUserBlocks(params.blocks).setNumItemBlocks(params.blocks)
     data = train.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item), F.col(rating).cast("float").alias(rating))
     return als.fit(data)
 
@@ -90,33 +97,41 @@ def vector_topk(
     return out.select(F.col("qid").cast("int").alias(user), "rank", F.col("iid").cast("int").alias(item), "score")
 
 
+def held_out_rmse(model: ALSModel, held: DataFrame, rating: str = "confidence") -> float | None:
+    """Root mean squared error of a model on ``held``; rows without factors are skipped, None if no row is left."""
+    return model.transform(held).agg(F.sqrt(F.avg((F.col("prediction") - F.col(rating)) ** 2))).first()[0]
+
+
 def grid_search(
-    train: DataFrame, configs: list[AlsParams], folds: int = 3, seed: int = 42,
+    train: DataFrame, configs: list[AlsParams], folds: int = 3, seed: int = 42, parallelism: int = 8,
     user: str = "user_idx", item: str = "game_idx", rating: str = "confidence",
 ):
     """Mean held-out RMSE over ``folds`` folds per configuration; returns (rows, best params).
 
     Folds are assigned by a seeded hash of (user, game), so they do not
     depend on partitioning; rows of a fold whose user or game lacks factors
-    are skipped.
+    are skipped. ``parallelism`` fits run at a time: a fit is a long chain of
+    short stages, which alone would leave most of the cluster idle.
     """
-    data = materialize(
-        train.select(user, item, rating).withColumn(
-            "_fold", F.pmod(F.xxhash64(user, item, F.lit(seed)), F.lit(folds)).cast("int")
-        ),
-        "als-folds",
-    )
+    fold = F.pmod(F.xxhash64(user, item, F.lit(seed)), F.lit(folds)).cast("int")
+    data = train.select(
+        F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item), F.col(rating).cast("float").alias(rating), fold.alias("_fold")
+    ).persist()
+    blocks = max(2, -(-data.count() // ROWS_PER_BLOCK))
+
+    def error(task: tuple[AlsParams, int]) -> float | None:
+        params, k = task
+        model = fit_als(data.filter(F.col("_fold") != k), replace(params, blocks=params.blocks or blocks), user, item, rating)
+        return held_out_rmse(model, data.filter(F.col("_fold") == k), rating)
+
+    tasks = [(params, k) for params in configs for k in range(folds)]
+    with ThreadPoolExecutor(parallelism) as pool:
+        errors = list(pool.map(inheritable_thread_target(train.sparkSession)(error), tasks))
+    data.unpersist()
     results = []
-    for params in configs:
-        errs = []
-        for fold in range(folds):
-            model = fit_als(data.filter(F.col("_fold") != fold), params, user, item, rating)
-            held = data.filter(F.col("_fold") == fold)
-            scored = model.transform(held.select(F.col(user).cast("int").alias(user), F.col(item).cast("int").alias(item), rating))
-            row = scored.agg(F.sqrt(F.avg((F.col("prediction") - F.col(rating)) ** 2)).alias("r")).first()
-            if row["r"] is not None:
-                errs.append(float(row["r"]))
-        rmse = sum(errs) / len(errs) if errs else float("nan")
+    for at, params in enumerate(configs):
+        found = [x for x in errors[at * folds : (at + 1) * folds] if x is not None]
+        rmse = sum(found) / len(found) if found else float("nan")
         log.info("als grid %s: rmse %.6f", params, rmse)
         results.append((params, rmse))
     best = min(results, key=lambda r: (r[1] != r[1], r[1]))[0]

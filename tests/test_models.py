@@ -69,3 +69,10 @@ def test_hybrid_candidates_share_one_score_scale(spark, tiny):
     assert len(rows) == 3 and all(r.als_score == 2 * r.user_idx + r.game_idx for r in rows)
     assert [found[0, 3][c] for c in ranking.PROPOSAL_FEATURES] == [0, 1, 150, 0, 90.0]
     assert [found[1, 2][c] for c in ranking.PROPOSAL_FEATURES] == [1, 0, 0, 50, 0.0]
+
+
+def test_grid_search_reports_every_configuration_and_its_best(spark, tiny):
+    configs = [factors.AlsParams(rank=4, max_iter=2, reg=reg, alpha=alpha) for reg in (0.01, 5.0) for alpha in (1.0, 20.0)]
+    rows = training.als_grid_search(spark, tiny, configs).collect()
+    assert {(r["rank"], r.reg, r.alpha, r.max_iter) for r in rows} == {(c.rank, c.reg, c.alpha, c.max_iter) for c in configs}
+    assert [r.rmse for r in rows if r.chosen] == [min(r.rmse for r in rows)]
