@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from recspark.operators.core import dense_index, latest_per_key
 from recspark.operators.splits import recency_split, validate_fractions
 from recspark.session import run_dir
-from recspark.sources.feeds import parse_app_details
-from recspark.sources.lake import make_current, write_counted, write_table
+from recspark.sources.feeds import parse_app_details, players_to_ingest
+from recspark.sources.lake import make_current, publish_table, write_counted, write_table
 from recspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -348,6 +348,25 @@ def profile_id_discovery(spark: SparkSession, data_dir: str, target: int | None
     return discover_profile_ids(read_table(spark, data_dir, "crawl_pages"), target)
 
 
+def ingest_seed_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the players to ingest next: linked on community pages or asking for lists, but never landed."""
+    seeds = players_to_ingest(*(read_table(spark, data_dir, name) for name in ("crawl_pages", "access_log", "owned_games")))
+    return publish_table(seeds, "ingest_seeds", f"{run_dir(spark, 'ingest')}/seeds")
+
+
+INGEST_SEEDS_SQL = """
+WITH p AS (
+  SELECT steamid, count(DISTINCT page_id) AS pages FROM (
+    SELECT page_id, unnest(regexp_extract_all(html, '/profiles/([0-9]{17})([^0-9]|$)', 1)) AS steamid FROM crawl_pages) GROUP BY 1
+),
+r AS (
+  SELECT user_id AS steamid, count(DISTINCT request_id) AS requests FROM access_log
+  WHERE regexp_full_match(user_id, '[0-9]{17}') GROUP BY 1
+)
+SELECT steamid, coalesce(pages, 0) AS pages, coalesce(requests, 0) AS requests FROM p FULL JOIN r USING (steamid)
+WHERE steamid NOT IN (SELECT steamid FROM owned_games WHERE steamid IS NOT NULL)
+"""
+
 PROFILE_IDS_SQL = """
 WITH m AS (
   SELECT page_id, unnest(regexp_extract_all(html, '/profiles/([0-9]{17})([^0-9]|$)', 1)) AS steamid,

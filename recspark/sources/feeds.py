@@ -134,10 +134,29 @@ def flatten_reviews(user_reviews: DataFrame, text_chars: int = 1000) -> DataFram
     )
 
 
+PLAYER_ID = r"^[0-9]{17}\z"
 # A player id: exactly 17 digits right after '/profiles/' (absolute or relative link).
 PROFILE_ID_PATTERN = r"/profiles/([0-9]{17})(?![0-9])"
 
 
+def _linked_players(html: str):
+    return F.regexp_extract_all(html, F.lit(PROFILE_ID_PATTERN), 1)
+
+
+def players_to_ingest(pages: DataFrame, requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """Players linked on ``pages`` or named in ``requests`` that are not among ``landed`` (steamid).
+
+    pages counts the pages that link to a player, requests the distinct
+    request_ids; 0 where a source does not know the player.
+    """
+    linked = pages.select(F.explode(F.array_distinct(_linked_players("html"))).alias("steamid"))
+    linked = linked.groupBy("steamid").agg(F.count("*").alias("pages"))
+    asking = requests.where(F.col("user_id").rlike(PLAYER_ID)).select(F.col("user_id").alias("steamid"), "request_id").distinct()
+    asking = asking.groupBy("steamid").agg(F.count("request_id").alias("requests"))
+    known = linked.join(asking, "steamid", "full_outer").na.fill(0, ["pages", "requests"])
+    return known.join(landed.select("steamid").distinct(), "steamid", "left_anti").select("steamid", "pages", "requests")
+
+
 def discover_profile_ids(pages: DataFrame, target: int | None = None) -> DataFrame:
     """Distinct player ids in crawled pages, numbered by first occurrence.
 
@@ -145,10 +164,7 @@ def discover_profile_ids(pages: DataFrame, target: int | None = None) -> DataFra
     keeps its first occurrence (a ``min`` aggregate, combined map-side), and
     the first occurrences are numbered with the range-partitioned dense index.
     """
-    occurrences = pages.select(
-        "page_id",
-        F.posexplode(F.regexp_extract_all("html", F.lit(PROFILE_ID_PATTERN), 1)).alias("pos", "steamid"),
-    )
+    occurrences = pages.select("page_id", F.posexplode(_linked_players("html")).alias("pos", "steamid"))
     firsts = occurrences.groupBy("steamid").agg(F.min(F.struct("page_id", "pos")).alias("_f")).select(
         "steamid", F.col("_f.page_id").alias("first_page_id"), F.col("_f.pos").alias("first_pos")
     )
