@@ -18,7 +18,7 @@ from recspark.operators.sessions import assign_sessions
 from recspark.plans.lake import gold_rows
 from recspark.session import run_dir
 from recspark.sources.feeds import parse_app_details, parse_catalogue
-from recspark.sources.lake import publish_table, read_current
+from recspark.sources.lake import publish_table, read_current, replace_table
 from recspark.sources.tables import ROUTE_RECOMMENDATIONS, ROUTE_SIMILAR, read_table
 
 log = logging.getLogger(__name__)
@@ -214,7 +214,7 @@ def cache_warm(
         "user_id", "payload",
         (F.col("_as_of") + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ttl))).alias("expires_at"),
     )
-    return publish_table(warmed, CACHE_TABLE, f"{run_dir(spark, 'cache')}/{CACHE_TABLE}")
+    return replace_table(warmed, CACHE_TABLE)
 
 
 def cached_lists(spark: SparkSession, at) -> DataFrame | None:
@@ -235,7 +235,7 @@ def invalidate_cached(spark: SparkSession, users: DataFrame) -> DataFrame | None
     if entries is None:
         return None
     kept = entries.join(users.select("user_id"), "user_id", "left_anti").select(entries.columns)
-    return publish_table(kept, CACHE_TABLE, f"{run_dir(spark, 'cache')}/{CACHE_TABLE}")
+    return replace_table(kept, CACHE_TABLE)
 
 
 def cached_cascade_of(

@@ -126,7 +126,8 @@ def published_vectors(spark: SparkSession, data_dir: str, dim: int = 64) -> Data
 def publish_game_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the indexed games on game_idx and replace the published vectors."""
     out = run_dir(spark, "vectors")
-    publish_table(upserted(read_current(spark, "indexed_games"), indexed_games(spark, data_dir), "game_idx"), "indexed_games", f"{out}/indexed_games")
+    games = upserted_games(read_current(spark, "indexed_games"), indexed_games(spark, data_dir), silver_layer(spark, data_dir).game_index)
+    publish_table(games, "indexed_games", f"{out}/indexed_games")
     return publish_table(published_vectors(spark, data_dir), "game_embeddings", f"{out}/game_embeddings")
 
 
@@ -137,6 +138,18 @@ def upserted(state: DataFrame | None, changes: DataFrame, key: str) -> DataFrame
     return changes.unionByName(state.join(changes.select(key), key, "left_anti"))
 
 
+def upserted_games(state: DataFrame | None, changes: DataFrame, index: DataFrame) -> DataFrame:
+    """``changes`` upserted into ``state`` on game_idx, where ``index`` (game_idx, steam_appid) is the present numbering.
+
+    Games are numbered anew whenever the catalogue changes. A row of ``state``
+    stays only if its number still belongs to the same game.
+    """
+    if state is not None:
+        state = state.join(index.select("game_idx", F.col("steam_appid").cast(state.schema["steam_appid"].dataType)), ["game_idx", "steam_appid"], "left_semi")
+        state = state.select(changes.columns)
+    return upserted(state, changes, "game_idx")
+
+
 def exact_similar(vectors: DataFrame, k: int = 10) -> DataFrame:
     v = vectors.select(F.col("game_idx").cast("long").alias("iid"), F.col("embedding").alias("i_vec"))
     q = v.select(F.col("iid").alias("qid"), F.col("i_vec").alias("q_vec"))

@@ -3,7 +3,8 @@
 A published table is written to a folder of its own and becomes the current
 version by one row appended to the table's log of versions. Readers see the old
 version or the new one, never a part. Earlier versions stay for running readers;
-remove them by the retention rules of the lake.
+remove them by the retention rules of the lake. Tables written by
+``replace_table`` keep no earlier version.
 """
 
 from __future__ import annotations
@@ -59,13 +60,37 @@ def make_current(spark: SparkSession, table: str, path: str) -> None:
     entry.coalesce(1).write.mode("append").parquet(_version_log(spark, table))
 
 
-def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    """The version of ``table`` published last; None before the first one."""
+def current_path(spark: SparkSession, table: str) -> str | None:
+    """Folder of the version of ``table`` published last; None before the first one."""
     versions = _version_log(spark, table)
     if not path_exists(spark, versions):
         return None
-    latest = spark.read.schema(VERSION_LOG).parquet(versions).agg(F.max_by("path", "published_at")).first()[0]
-    return spark.read.parquet(latest) if latest else None
+    return spark.read.schema(VERSION_LOG).parquet(versions).agg(F.max_by("path", "published_at")).first()[0]
+
+
+def read_current(spark: SparkSession, table: str) -> DataFrame | None:
+    """The version of ``table`` published last; None before the first one."""
+    path = current_path(spark, table)
+    return spark.read.parquet(path) if path else None
+
+
+def replace_table(df: DataFrame, table: str) -> DataFrame:
+    """Make ``df`` the current version of ``table``, empty the superseded one, and return what was written.
+
+    The table has two folders that take turns. ``df`` may read the current
+    version: it is written to the other folder, readers are switched in one
+    step, and only then is the earlier folder overwritten with an empty table.
+    A reader that still scans the earlier version then has to start again.
+    """
+    spark = df.sparkSession
+    before = current_path(spark, table)
+    folders = [f"{lake_dir(spark)}/tables/{table}/{name}" for name in ("a", "b")]
+    path = folders[before == folders[0]]
+    written = write_table(df, path)
+    make_current(spark, table, path)
+    if before in folders:
+        write_table(written.limit(0), before)
+    return written
 
 
 def publish_table(df: DataFrame, table: str, path: str) -> DataFrame:
