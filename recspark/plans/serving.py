@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.operators.blocked import blocked_topk
+from recspark.operators.chains import renewal_times
 from recspark.operators.core import dense_index, latest_per_key, top_k
-from recspark.operators.sessions import assign_sessions
 from recspark.plans.lake import gold_rows
-from recspark.session import run_dir
+from recspark.session import materialize, run_dir
 from recspark.sources.feeds import parse_app_details, parse_catalogue
 from recspark.sources.lake import publish_table, read_current, replace_table
 from recspark.sources.tables import ROUTE_RECOMMENDATIONS, ROUTE_SIMILAR, read_table
@@ -238,52 +238,33 @@ def invalidate_cached(spark: SparkSession, users: DataFrame) -> DataFrame | None
     return replace_table(kept, CACHE_TABLE)
 
 
-def cached_cascade_of(
-    log_df: DataFrame, answers: DataFrame, ttl: int = CACHE_TTL_SECONDS
-) -> DataFrame:
-    """Serve recommendation requests in time order through a TTL cache.
-
-    Only personal answers are written back. A request is a cache hit when a
-    personal answer of the same user was written less than ``ttl`` seconds
-    before it; a write happens at the first request after the previous entry
-    expired. Requests separated by ``ttl`` or more always start fresh, so each
-    user's timeline is cut there (with the skew-split sessionizer) and the
-    write chain is followed inside each piece only.
+def cached_cascade_of(log_df: DataFrame, answers: DataFrame, ttl: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """Serve recommendation requests in time order through a TTL cache; one row per request with its list.
+
+    ``answers`` are the rows of the cascade for every user. Only personal
+    answers are written back: the first request of a user, and the first one
+    after each expiry, is answered by the personal list, and those in between
+    by the cache. Of requests at the same time the smallest request_id comes
+    first. games holds the served list in order.
     """
-    reqs = log_df.filter((F.col("route") == ROUTE_RECOMMENDATIONS) & F.col("user_id").isNotNull()).dropDuplicates(
-        ["request_id"]
-    ).select("request_id", "user_id", "ts")
-    layer = answers.groupBy("user_id").agg(F.first("served_from").alias("layer"))
-    reqs = reqs.join(layer, "user_id", "left")
-    personal = reqs.filter(F.col("layer") == "personal")
-    others = reqs.filter(F.col("layer").isNull() | (F.col("layer") != "personal")).select(
-        "request_id", "user_id", "ts", F.coalesce(F.col("layer"), F.lit("global_fallback")).alias("served_from")
+    asked = (F.col("route") == ROUTE_RECOMMENDATIONS) & F.col("user_id").isNotNull()
+    requests = log_df.where(asked).dropDuplicates(["request_id"]).select("request_id", "user_id", "ts")
+    game = F.struct("position", "steam_appid", "score")
+    lists = answers.groupBy("user_id").agg(
+        F.max("served_from").alias("layer"),
+        F.transform(F.array_sort(F.collect_list(game)), lambda g: g.dropFields("position")).alias("games"),
     )
-    pieces = assign_sessions(personal, "user_id", "ts", ttl, tie="request_id")
-
-    def chain(pdf):
-        import pandas as pd
-
-        pdf = pdf.sort_values(["ts", "request_id"], kind="stable")
-        ts = pdf["ts"].astype("int64").to_numpy() // 1000
-        out = []
-        expires = None
-        for t in ts:
-            if expires is not None and t < expires:
-                out.append("cache")
-            else:
-                out.append("personal")
-                expires = t + ttl * 1_000_000
-        return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "served_from": out})
-
-    served = pieces.groupBy("user_id", "session_id").applyInPandas(chain, "request_id STRING, served_from STRING")
-    p_rows = personal.select("request_id", "user_id", "ts").join(served, "request_id")
-    return p_rows.unionByName(others)
+    served = materialize(requests.join(lists, "user_id", "left"), "requests")
+    personal = served.where("layer = 'personal'")
+    first = personal.groupBy("user_id", "ts").agg(F.min("request_id").alias("request_id"))
+    written = renewal_times(personal, "user_id", "ts", ttl).join(first, ["user_id", "ts"]).select("request_id", F.lit(True).alias("_written"))
+    source = F.when((F.col("layer") == "personal") & F.col("_written").isNull(), "cache").otherwise(F.coalesce("layer", F.lit("global_fallback")))
+    return served.join(written, "request_id", "left").select("request_id", "user_id", "ts", source.alias("served_from"), "games")
 
 
 def cached_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
-    answers = cold_start_cascade(spark, data_dir).select("user_id", "served_from").distinct()
-    return cached_cascade_of(read_table(spark, data_dir, "access_log"), answers)
+    """Every recommendation request of the log with the layer that answered it and the list it got."""
+    return cached_cascade_of(read_table(spark, data_dir, "access_log"), cold_start_cascade(spark, data_dir))
 
 
 # ---------------------------------------------------------------- game dimension
