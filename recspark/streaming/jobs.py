@@ -34,6 +34,23 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(f"{data_dir.rstrip('/')}/{name}*.parquet")
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_state_on_disk(spark: SparkSession, writer):
+    """Start a query whose state can outgrow memory; other queries of the session keep their setting."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -65,11 +82,8 @@ def owned_games_stream_landing(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_log_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str) -> DataFrame:
     """First line of every request_id, late lines included; seen ids live in the checkpointed state."""
     lines = read_stream(spark, data_dir, "access_log").dropDuplicates(["request_id"])
-    q = (
-        lines.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
-        .outputMode("append").trigger(availableNow=True).start()
-    )
-    _run(q)
+    writer = lines.writeStream.format("parquet").option("path", out_dir).option("checkpointLocation", checkpoint)
+    _run(_start_with_state_on_disk(spark, writer.outputMode("append").trigger(availableNow=True)))
     return spark.read.schema(SCHEMAS["access_log"]).parquet(out_dir)
 
 
@@ -120,6 +134,59 @@ def windowed_request_counts_stream(spark: SparkSession, data_dir: str) -> DataFr
     return windowed_counts_stream(spark, data_dir, f"{base}/counts", f"{base}/_checkpoint")
 
 
+# ---------------------------------------------------------------- latency history
+
+SKETCH_SIZE = 2000  # rank error of about 0.1 %; groups of fewer values are kept whole
+PERCENTILES = (0.50, 0.90, 0.95, 0.99)
+JUST_ABOVE = 1e-5  # a whole n * X then means the value behind it, also after rounding
+MINUTE, HOUR, DAY = 60, 3600, 86_400
+
+
+def latency_summaries_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
+    """Append latency summaries per minute of ts and route; returns all summaries so far.
+
+    A summary holds the number of requests and a quantile sketch. Each request_id counts
+    once, however late its line or a copy arrives. A minute gets a further
+    summary from every micro-batch with lines of it; readers add them up. A micro-batch
+    that runs again after a restart replaces its own summaries.
+    """
+    lines = read_stream(spark, data_dir, "access_log", max_files).select("request_id", "ts", "route", "duration_ms").dropDuplicates(["request_id"])
+
+    def summarise(batch: DataFrame, epoch: int) -> None:
+        minute = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / MINUTE) * MINUTE)
+        batch.groupBy(minute.alias("minute"), "route").agg(
+            F.count("*").alias("requests"), F.kll_sketch_agg_double("duration_ms", F.lit(SKETCH_SIZE)).alias("sketch")
+        ).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
+
+    writer = lines.writeStream.foreachBatch(summarise).option("checkpointLocation", checkpoint)
+    _run(_start_with_state_on_disk(spark, writer.trigger(availableNow=True)))
+    schema = "minute TIMESTAMP, route STRING, requests BIGINT, sketch BINARY"
+    return spark.read.schema(schema).parquet(out_dir) if path_exists(spark, out_dir) else spark.createDataFrame([], schema)
+
+
+def latency_history(summaries: DataFrame) -> DataFrame:
+    """Requests and latency percentiles per route for every hour, day and month (UTC), from minute summaries alone.
+
+    A percentile X is a latency whose place in the sorted group is within 1 % of
+    the group's size of floor(n * X).
+    """
+    seconds = F.unix_seconds("minute")
+    first_of_month = F.unix_date(F.trunc(F.date_from_unix_date(F.floor(seconds / DAY).cast("int")), "month")).cast("long") * DAY
+    starts = {"hour": F.floor(seconds / HOUR) * HOUR, "day": F.floor(seconds / DAY) * DAY, "month": first_of_month}
+    periods = F.array(*[F.struct(F.lit(name).alias("period"), F.timestamp_seconds(start).alias("period_start")) for name, start in starts.items()])
+    merged = summaries.withColumn("_p", F.explode(periods)).groupBy("_p.period", "_p.period_start", "route").agg(
+        F.sum("requests").alias("requests"), F.kll_merge_agg_double("sketch").alias("_sketch"))
+    return merged.select(
+        "period", "period_start", "route", "requests",
+        *[F.kll_sketch_get_quantile_double("_sketch", F.lit(x + JUST_ABOVE)).alias(f"p{round(100 * x)}_ms") for x in PERCENTILES])
+
+
+def latency_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency percentiles of past hours, days and months from summaries kept by a stream over the log."""
+    base = run_dir(spark, "stream-latency")
+    return latency_history(latency_summaries_stream(spark, data_dir, f"{base}/summaries", f"{base}/_checkpoint"))
+
+
 # ---------------------------------------------------------------- keyed upserts
 
 
@@ -163,8 +230,12 @@ def rec_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_progress_from_stream(spark: SparkSession, data_dir: str, out_dir: str, checkpoint: str, every: int = 500) -> DataFrame:
-    """Running totals of the snapshot stream, logged each time another ``every`` users are counted."""
-    rows = read_stream(spark, data_dir, "owned_games").filter(F.col("steamid").isNotNull())
+    """Running totals of the snapshot stream, logged once for every further ``every`` users counted.
+
+    Files are taken one at a time. The marks already logged follow from the
+    totals written before, so a restart goes on where the last run stopped.
+    """
+    rows = read_stream(spark, data_dir, "owned_games", max_files=1).filter(F.col("steamid").isNotNull())
     n_games = F.when(F.col("games").isNull(), F.lit(0)).otherwise(F.size("games"))
     recent = F.when(F.col("games").isNull(), F.lit(0)).otherwise(F.size(F.filter("games", lambda g: g["playtime_2weeks"] > 0)))
     totals = rows.agg(
@@ -172,16 +243,13 @@ def ingest_progress_from_stream(spark: SparkSession, data_dir: str, out_dir: str
         F.coalesce(F.sum(n_games), F.lit(0)).cast("bigint").alias("owned_games"),
         F.coalesce(F.sum(recent), F.lit(0)).cast("bigint").alias("recently_played"),
     )
-    state = {"logged": 0}
 
     def sink(batch: DataFrame, epoch: int) -> None:
+        before = spark.read.parquet(out_dir).where(F.col("epoch") < epoch).agg(F.max("users")).first()[0] if path_exists(spark, out_dir) else 0
         batch.write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
         row = batch.first()
-        if row is not None:
-            users = int(row["users"])
-            while users >= state["logged"] + every:
-                state["logged"] += every
-                log.info("ingestion progress: %d users, %d games, %d recently played", users, row["owned_games"], row["recently_played"])
+        for mark in range((before or 0) // every + 1, row["users"] // every + 1):
+            log.info("ingestion progress: %d users reached; %d users, %d games, %d recently played so far", mark * every, *row)
 
     q = (
         totals.writeStream.outputMode("complete").foreachBatch(sink).option("checkpointLocation", checkpoint)

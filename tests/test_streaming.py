@@ -1,7 +1,13 @@
 """Streaming jobs: batch-equal results and restarts that neither lose nor repeat rows."""
 
+import bisect
+from collections import defaultdict
+
+from pyspark.sql import functions as F
+
 from recspark import oracle
 from recspark.plans import serving
+from recspark.sources.tables import SCHEMAS
 from recspark.streaming import jobs
 
 
@@ -31,3 +37,38 @@ def test_windowed_counts_bounded_by_exact_counts(spark, tiny):
     exact = {(r["s"], r["route"]): r["count"] for r in exact}
     assert set(got) <= set(exact)
     assert all(0 < got[k] <= exact[k] for k in got)
+
+
+def test_latency_history_survives_a_restart_within_its_rank_error(spark, data_root, tmp_path):
+    log = spark.read.parquet(f"{data_root}/sf0.01/access_log.parquet")
+    feed, out, state = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "state")
+    half = F.pmod(F.xxhash64("request_id", "logged_at"), F.lit(2))
+    for part in (0, 1):  # the second half arrives after the first run has stopped
+        log.where(half == part).unionByName(log.limit(50)).coalesce(1).write.parquet(str(feed / f"access_log-{part}.parquet"))
+        summaries = jobs.latency_summaries_stream(spark, str(feed), out, state, max_files=1)
+    found = {(r.period, r.period_start, r.route): r for r in jobs.latency_history(summaries).collect()}
+    groups = defaultdict(list)
+    for r in log.dropDuplicates(["request_id"]).select("ts", "route", "duration_ms").collect():
+        for period, start in (("hour", r.ts.replace(minute=0, second=0, microsecond=0)), ("day", r.ts.replace(hour=0, minute=0, second=0, microsecond=0)),
+                              ("month", r.ts.replace(day=1, hour=0, minute=0, second=0, microsecond=0))):
+            groups[period, start, r.route].append(r.duration_ms)
+    assert found.keys() == groups.keys()
+    for key, values in groups.items():
+        values.sort()
+        assert found[key].requests == len(values)
+        for share in jobs.PERCENTILES:
+            got, place = found[key][f"p{round(100 * share)}_ms"], int(len(values) * share)
+            first, last = bisect.bisect_left(values, got), bisect.bisect_right(values, got) - 1
+            assert first <= last and first - 0.01 * len(values) <= place <= last + 0.01 * len(values)
+
+
+def test_progress_is_logged_once_per_mark(spark, tmp_path, caplog):
+    row = lambda k: (str(k), 1, [(1, None, 5, k % 2, None)], None)
+    feed, out, state = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "state")
+    with caplog.at_level("INFO", logger=jobs.log.name):
+        for part in range(3):
+            rows = spark.createDataFrame([row(k) for k in range(part * 4, part * 4 + 4)], SCHEMAS["owned_games"])
+            rows.coalesce(1).write.parquet(str(feed / f"owned_games-{part}.parquet"))
+            totals = jobs.ingest_progress_from_stream(spark, str(feed), out, state, every=5).collect()
+    assert [tuple(r) for r in totals] == [(12, 12, 6)]
+    assert [m.split(";")[0] for m in caplog.messages] == ["ingestion progress: 5 users reached", "ingestion progress: 10 users reached"]
