@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # An integer written as text: optional sign and decimal digits only.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
+# White space of any script, also within lines of their own.
+WHITE_SPACE = r"(?U)\s+"
+WHITE_SPACE_ENDS = r"(?U)\A\s+|\s+\z"
 # First number in a price text: digits with an optional decimal part.
 PRICE_NUMBER = r"([0-9]+(\.[0-9]+)?)"
 # First run of four digits in a release-date text.
@@ -23,6 +26,16 @@ def int_or_null(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_TEXT), F.trim(c).try_cast("bigint"))
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.regexp_replace(col_of(c), WHITE_SPACE_ENDS, "")
+
+
+def game_key(name: Column | str) -> Column:
+    """A name for comparison: lower case, trimmed, every run of white space as one space."""
+    return F.lower(F.regexp_replace(trimmed(name), WHITE_SPACE, " "))
+
+
 def blank_to_null(c: Column | str) -> Column:
     c = col_of(c)
     return F.when(c != F.lit(""), c)

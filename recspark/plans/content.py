@@ -225,7 +225,7 @@ def content_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scalers_of(games: DataFrame) -> DataFrame:
     """Mean and population std of price and release year, with fallbacks (0/1 and 2010/5)."""
-    price = F.when(~F.isnan(F.col("price")), F.col("price"))
+    price = F.when(F.abs("price") < float("inf"), F.col("price"))  # neither infinite nor NaN
     year = F.col("release_year").cast("double")
     agg = games.agg(
         F.avg(price).alias("pm"), F.stddev_pop(price).alias("ps"),
@@ -347,14 +347,15 @@ def item_log_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL
 
-CATALOGUE_SQL = r"""
-WITH lines AS (SELECT *, row_number() OVER () AS pos FROM game_meta),
-keyed AS (
-  SELECT *,
-    CASE WHEN regexp_matches(coalesce(nullif(id, ''), app_id), '^\s*[+-]?[0-9]+\s*$')
-         THEN CAST(trim(coalesce(nullif(id, ''), app_id)) AS BIGINT) END AS key
-  FROM lines
-),
+CATALOGUE_KEY_SQL = r"""
+SELECT *, row_number() OVER () AS pos,
+  CASE WHEN regexp_matches(coalesce(nullif(id, ''), app_id), '^\s*[+-]?[0-9]+\s*$')
+       THEN CAST(trim(coalesce(nullif(id, ''), app_id)) AS BIGINT) END AS key
+FROM game_meta
+"""
+
+CATALOGUE_SQL = rf"""
+WITH keyed AS ({CATALOGUE_KEY_SQL}),
 firsts AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY pos) AS rn FROM keyed WHERE key IS NOT NULL)
   WHERE rn = 1
@@ -366,8 +367,8 @@ SELECT key AS app_id, coalesce(app_name, title, '') AS name,
        WHEN contains(lower(price), 'free') THEN 0.0
        WHEN regexp_extract(price, '([0-9]+(\.[0-9]+)?)', 1) <> ''
          THEN CAST(regexp_extract(price, '([0-9]+(\.[0-9]+)?)', 1) AS DOUBLE) END AS price,
-  CASE WHEN CAST(nullif(regexp_extract(release_date, '([0-9]{4})', 1), '') AS INT) BETWEEN 1980 AND 2028
-       THEN CAST(nullif(regexp_extract(release_date, '([0-9]{4})', 1), '') AS INT) END AS release_year,
+  CASE WHEN CAST(nullif(regexp_extract(release_date, '([0-9]{{4}})', 1), '') AS INT) BETWEEN 1980 AND 2028
+       THEN CAST(nullif(regexp_extract(release_date, '([0-9]{{4}})', 1), '') AS INT) END AS release_year,
   coalesce(developer, '') AS developer, coalesce(publisher, '') AS publisher,
   coalesce(sentiment, '') AS sentiment, coalesce(early_access, false) AS early_access
 FROM firsts

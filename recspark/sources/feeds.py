@@ -18,6 +18,7 @@ from recspark.functions.text import (
     int_or_null,
     parse_price,
     release_year,
+    trimmed,
 )
 from recspark.operators.core import dense_index
 
@@ -82,6 +83,19 @@ def parse_app_details(app_details: DataFrame) -> ParsedAppDetails:
     return ParsedAppDetails(details, quarantine, unsuccessful)
 
 
+def _catalogue_key():
+    return int_or_null(F.coalesce(blank_to_null(F.col("id")), F.col("app_id")))
+
+
+def _catalogue_name():
+    return F.coalesce(F.col("app_name"), F.col("title"), F.lit(""))
+
+
+def catalogue_names(game_meta: DataFrame) -> DataFrame:
+    """(appid, name) of every catalogue line with an integer key, also of later lines of the same game."""
+    return game_meta.select(_catalogue_key().alias("appid"), _catalogue_name().alias("name")).where("appid IS NOT NULL")
+
+
 def parse_catalogue(game_meta: DataFrame, year_lo: int = 1980, year_hi: int = 2028) -> DataFrame:
     """One typed row per catalogue game.
 
@@ -89,10 +103,9 @@ def parse_catalogue(game_meta: DataFrame, year_lo: int = 1980, year_hi: int = 20
     are skipped. Among lines sharing a key the first in scan order is kept
     (``min_by`` over the scan position, combined map-side).
     """
-    key = int_or_null(F.coalesce(blank_to_null(F.col("id")), F.col("app_id")))
     typed = game_meta.select(
-        key.alias("app_id"),
-        F.coalesce(F.col("app_name"), F.col("title"), F.lit("")).alias("name"),
+        _catalogue_key().alias("app_id"),
+        _catalogue_name().alias("name"),
         empty_if_null_array("genres").alias("genres"),
         empty_if_null_array("tags").alias("tags"),
         empty_if_null_array("specs").alias("specs"),
@@ -112,9 +125,9 @@ def parse_catalogue(game_meta: DataFrame, year_lo: int = 1980, year_hi: int = 20
 def load_play_log(play_log: DataFrame) -> DataFrame:
     """Named, trimmed purchase/play rows (the trailing zero column dropped)."""
     return play_log.select(
-        F.trim("user_id").alias("user_id"),
-        F.trim("game_name").alias("game_name"),
-        F.lower(F.trim("behavior")).alias("behavior"),
+        trimmed("user_id").alias("user_id"),
+        trimmed("game_name").alias("game_name"),
+        F.lower(trimmed("behavior")).alias("behavior"),
         F.col("value"),
     )
 
