@@ -116,6 +116,20 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def text_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each ``values[starts[i]:ends[i]]``, for spans that do not overlap.
+
+    Every value is mixed with its place in the span before the sum is taken, so
+    no rearrangement of a text cancels out, as it can in ``span_hashes``.
+    """
+    lengths = ends - starts
+    last = np.cumsum(lengths)
+    place = np.arange(last[-1] if len(last) else 0) - np.repeat(last - lengths, lengths)
+    mixed = mix(values[place + np.repeat(starts, lengths)] + place.astype(np.uint64) * BASE)
+    sums = np.append(np.uint64(0), np.cumsum(mixed))
+    return mix(sums[last] - sums[last - lengths] + lengths.astype(np.uint64))
+
+
 @dataclass
 class Words:
     """Words of some texts: byte spans in the slice, hash, and the first word of each text (one more at the end)."""
@@ -140,7 +154,7 @@ def words(texts: Texts, fold_ascii_case: bool = False) -> Words:
     ends = np.flatnonzero(after & ~space) + 1
     values = (LOWER_BYTE_VALUES if fold_ascii_case else BYTE_VALUES)[data]
     first = np.searchsorted(starts, np.append(texts.starts, len(data)))
-    return Words(starts, ends, span_hashes(values, starts, ends), first)
+    return Words(starts, ends, text_hashes(values, starts, ends), first)
 
 
 def per_text(counts_of: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

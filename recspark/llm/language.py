@@ -99,17 +99,18 @@ def learn_languages(
     text: str = "text",
     lang: str = "lang",
     texts_per_language: int = 60,
-    longest_text: int = 4000,
+    characters_per_text: int = 4000,
 ) -> LanguageModel:
     """Fit one automaton per language on a bounded sample of labelled texts.
 
-    The sample holds ``texts_per_language`` different texts of 1 to
-    ``longest_text`` characters per language: those with the smallest content
-    hash, so copies count once and a run on the same rows draws the same texts.
+    The sample holds ``texts_per_language`` different texts per language, whatever
+    their length: those with the smallest content hash, so copies count once and
+    a run on the same rows draws the same texts. Up to ``characters_per_text``
+    characters of each enter the automaton, which bounds its size.
     Rows without text or language are not used.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
-        F.col("lang").isNotNull() & F.length("text").between(1, longest_text)
+        F.col("lang").isNotNull() & (F.length("text") > 0)
     )
     rows = rows.withColumn("content", F.xxhash64("text"))
     first = Window.partitionBy("lang").orderBy("content")
@@ -118,7 +119,8 @@ def learn_languages(
         .withColumn("place", F.row_number().over(first)).where(F.col("place") <= texts_per_language).drop("place")
     )
     sample = (
-        rows.join(F.broadcast(drawn), ["lang", "content"]).groupBy("lang", "content").agg(F.min("text").alias("text"))
+        rows.join(F.broadcast(drawn), ["lang", "content"]).groupBy("lang", "content").agg(
+            F.min(F.substring("text", 1, characters_per_text)).alias("text"))
         .orderBy("lang", "content").collect()
     )
     return fit_model({name: [r.text for r in sample if r.lang == name] for name in sorted({r.lang for r in sample})})

@@ -91,17 +91,28 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -700, 700)))
 
 
+@dataclass
+class ConstantQuality:
+    """One score for all texts, where labels do not tell two classes apart."""
+
+    share: float
+
+    def score(self, rows: np.ndarray) -> np.ndarray:
+        return np.full(len(rows), self.share)
+
+
 def fit_moments(counts: list[float], sums: list[np.ndarray], squares: list[np.ndarray],
-                to_diagonal: float = 0.1, to_pooled: float = 0.2, floor: float = 1e-3) -> QualityModel:
+                to_diagonal: float = 0.1, to_pooled: float = 0.2, floor: float = 1e-3) -> QualityModel | ConstantQuality:
     """The model of two classes' counts, sums and sums of outer products.
 
     ``to_diagonal`` and ``to_pooled`` are the shares of the diagonal and of the
     pooled covariance in each class covariance; ``floor`` is added to the
-    variances. Both classes need a row.
+    variances. With rows of one class only, every text gets that class's label as
+    its score; without rows, 0.5.
     """
-    if min(counts) < 1:
-        raise ValueError("both classes need labelled texts")
     total = sum(counts)
+    if min(counts) < 1:
+        return ConstantQuality(counts[1] / total if total else 0.5)
     centre = sum(sums) / total
     variance = np.diag(sum(squares) / total - np.outer(centre, centre))
     scale = np.sqrt(np.maximum(variance, 1e-6))
@@ -130,7 +141,7 @@ def statistics_column(text: str = "text") -> Column:
     return measure(F.col(text))
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality") -> QualityModel | ConstantQuality:
     """Fit on all documents whose label is 0 or 1 (others are ignored; null text counts as empty).
 
     Only statistics are joined with the labels, so no text is shuffled.

@@ -86,6 +86,7 @@ def entity_words(mention: Column) -> Column:
         F.array(F.struct(kind_of(mention).alias("kind"), other.alias("entity"), mention.alias("word"))))
 
 
+CROWDED = 4  # attempts with a format of the same length
 # 64 keyed bytes in hexadecimal, new ones for every attempt; place k (from 0) draws one of n.
 DRAWS = "sha2(concat_ws('|', {secret}, kind, entity, attempt), 512)"
 DRAW = "cast(conv(substr(draws, {place} % 64 * 2 + 1, 2), 16, 10) AS int) % {n}"
@@ -99,12 +100,19 @@ def refilled(entity: str) -> str:
         WHEN c RLIKE '[0-9]' THEN cast({DRAW.format(place='k', n=10)} AS string)
         WHEN c RLIKE '\\\\p{{L}}' THEN substr('abcdefghijklmnopqrstuvwxyz', 1 + {DRAW.format(place='k', n=26)}, 1)
         ELSE c END"""
-    return f"array_join(transform(split({entity}, ''), (c, k) -> {step}), '')"
+    same = f"array_join(transform(split({entity}, ''), (c, k) -> {step}), '')"
+    more = f"transform(sequence({CROWDED + 1}, attempt), k -> {{}})"
+    letters = more.format(f"substr('abcdefghijklmnopqrstuvwxyz', 1 + {DRAW.format(place='(7 * k)', n=26)}, 1)")
+    digits = more.format(f"cast({DRAW.format(place='(7 * k)', n=10)} AS string)")
+    # Short formats run out of free values where a corpus is full of them; they then grow with every attempt.
+    return f"""CASE WHEN attempt <= {CROWDED} OR kind = 'secret' THEN {same}
+        WHEN kind = 'email' THEN concat(array_join({letters}, ''), {same}) ELSE concat({same}, array_join({digits}, '')) END"""
 
 
 def _octets() -> str:
-    """Numbers of an address, each with as many digits as before."""
-    low, span = "element_at(array(1, 10, 100), length(o))", "element_at(array(9, 90, 156), length(o))"
+    """Numbers of an address, each with as many digits as before; any numbers after some attempts."""
+    low = f"if(attempt > {CROWDED}, 1, element_at(array(1, 10, 100), length(o)))"
+    span = f"if(attempt > {CROWDED}, 255, element_at(array(9, 90, 156), length(o)))"
     return f"array_join(transform(split(entity, '[.]'), (o, k) -> cast({low} + {DRAW.format(place='k', n=span)} AS string)), '.')"
 
 
@@ -146,13 +154,16 @@ def surrogate_table(entities: DataFrame, secret: str) -> DataFrame:
 
 def in_format(mention: str, surrogate: str) -> str:
     """The surrogate's letters and digits in the mention's signs and case."""
-    letter = f"substr({surrogate}, k + 1, 1)"
-    same_length = f"array_join(transform(split({mention}, ''), (c, k) -> if(c = upper(c) AND c != lower(c), upper({letter}), {letter})), '')"
+    # A surrogate that had to grow has its further letters in front, or its further digits behind.
+    further = f"greatest(0, length({surrogate}) - length({mention}))"
+    letter = f"substr({surrogate}, k + 1 + {further}, 1)"
+    front = f"substr({surrogate}, 1, {further})"
+    letters = f"if({mention} = upper({mention}), upper({front}), {front}) || array_join(transform(split({mention}, ''), (c, k) -> if(c = upper(c) AND c != lower(c), upper({letter}), {letter})), '')"
     # Phones and cards are numbers: digit k of the mention takes digit k of the surrogate.
     digits = f"""aggregate(split({mention}, ''), struct('' AS text, 1 AS k),
         (a, c) -> if(c RLIKE '[0-9]', struct(concat(a.text, substr({surrogate}, a.k, 1)) AS text, a.k + 1 AS k), struct(concat(a.text, c) AS text, a.k AS k)),
-        a -> a.text)"""
-    return f"CASE WHEN kind IN ('phone', 'card', 'national') THEN {digits} WHEN kind IN ('secret', 'email') THEN {same_length} ELSE {surrogate} END"
+        a -> concat(a.text, substr({surrogate}, a.k)))"""
+    return f"CASE WHEN kind IN ('phone', 'card', 'national') THEN {digits} WHEN kind IN ('secret', 'email') THEN {letters} ELSE {surrogate} END"
 
 
 def renamed_words(text: Column, names: Column) -> Column:

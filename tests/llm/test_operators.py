@@ -252,5 +252,4 @@ def test_empty_tables(spark):
                   lines.without_common_lines(none), surrogates.with_surrogates(none, "key"),
                   none.select(language.language_column(spark, language.learn_languages(none)))):
         assert table.count() == 0
-    with pytest.raises(ValueError):
-        quality.learn_quality(none, none)
+    assert quality.learn_quality(none, none) == quality.ConstantQuality(0.5)
