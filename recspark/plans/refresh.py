@@ -3,26 +3,34 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recspark.functions.vectors import resize
 from recspark.operators.blocked import blocked_topk
+from recspark.operators.cells import build_cell_index, recall_of, search_cells
 from recspark.operators.core import dense_index
 from recspark.operators.factors import AlsParams, factor_rows, fit_als
 from recspark.operators.foldin import fold_in
 from recspark.plans import serving
 from recspark.plans.lake import build_silver_layer, gold_split_of, owned_elements, owned_snapshots, silver_games_of
-from recspark.plans.training import upserted_games
+from recspark.plans.training import indexed_games, upserted_games
 from recspark.session import materialize
 from recspark.sources.feeds import parse_app_details
 from recspark.sources.lake import read_current, replace_table
 from recspark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MODEL = AlsParams()
 
 
+def model_name(data_dir: str, until=None, params: AlsParams = MODEL) -> str:
+    return "models/als-" + hashlib.sha256(f"{data_dir.rstrip('/')} {until} {params}".encode()).hexdigest()[:16]
+
+
 def saved_game_vectors(spark: SparkSession, data_dir: str, until=None, params: AlsParams = MODEL) -> DataFrame:
     """(steam_appid, features) of the saved factor model; it is fitted and saved if there is none.
 
@@ -30,7 +38,7 @@ def saved_game_vectors(spark: SparkSession, data_dir: str, until=None, params: A
     ingested up to that time. Vectors are kept under the games' catalogue ids, as their dense
     numbers change with the catalogue.
     """
-    name = "models/als-" + hashlib.sha256(f"{data_dir.rstrip('/')} {until} {params}".encode()).hexdigest()[:16]
+    name = model_name(data_dir, until, params) + "/games"
     saved = read_current(spark, name)
     if saved is not None:
         return saved
@@ -121,3 +129,35 @@ def serving_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     found = [(name, read_current(spark, f"serving/{name}").count()) for name in names]
     found.append(("cache", serving.cached_lists(spark, now).select("user_id").distinct().count()))
     return spark.createDataFrame(found, "table_name STRING, rows BIGINT")
+
+
+# ---------------------------------------------------------------- similar games from a stored index
+
+
+def game_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(game_idx, steam_appid, embedding) of the games with details and a vector in the saved model."""
+    games = indexed_games(spark, data_dir).withColumn("steam_appid", F.col("steam_appid").cast("bigint"))
+    return games.join(saved_game_vectors(spark, data_dir), "steam_appid").select("game_idx", "steam_appid", resize("features", 64).alias("embedding"))
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10, sample: int = 500) -> DataFrame:
+    """Up to ``k`` similar games for every published game, from the index stored with the saved model.
+
+    The index is built once for a model. Recall is reported for a sample of
+    games, apart from the search. Games are indexed under their catalogue ids;
+    those that came after the index was built are searched for, but not found.
+    """
+    games = materialize(game_embeddings(spark, data_dir), "game-embeddings")
+    vectors = games.select(F.col("steam_appid").alias("id"), F.col("embedding").alias("vector"))
+    name = model_name(data_dir)
+    cells, codes = read_current(spark, f"{name}/cells"), read_current(spark, f"{name}/codes")
+    if cells is None or codes is None:
+        cells, codes = build_cell_index(vectors, k)
+        codes = replace_table(codes, f"{name}/codes")
+        cells = replace_table(cells, f"{name}/cells")
+    found = materialize(search_cells(cells, codes, vectors, vectors, k), "similar-games")
+    asked = vectors.orderBy(F.xxhash64("id", F.lit("recall"))).limit(sample)
+    log.info("similar games: recall@%d %.3f on a sample of up to %d games", k, recall_of(found, asked, vectors, k), sample)
+    number = games.select("steam_appid", "game_idx")
+    base = number.select(F.col("steam_appid").alias("qid"), F.col("game_idx").alias("base_game_idx"))
+    return found.join(base, "qid").join(number.withColumnRenamed("steam_appid", "iid"), "iid").select("base_game_idx", "rank", "game_idx", "score")

@@ -12,14 +12,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recspark.functions.vectors import cosine, dot, l2_normalize, resize
+from recspark.functions.vectors import resize
 from recspark.operators import factors as FX
 from recspark.operators import metrics as M
 from recspark.operators import negatives as NG
 from recspark.operators import ranking as RK
-from recspark.operators.blocked import blocked_topk
 from recspark.operators.core import top_k
 from recspark.operators.retrieval import cooccurrence_topk as cooc_topk
+from recspark.operators.retrieval import popularity_topk
 from recspark.plans import content as CT
 from recspark.plans.lake import gold_rows, silver_games_of, silver_layer
 from recspark.plans.serving import cohort_popularity_of, cohorts
@@ -30,6 +30,8 @@ from recspark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+DEPTH = 50  # entries of the lists that are compared, so that known games can be taken out
+
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(gold_rows(spark, data_dir), "gold")
@@ -150,78 +152,6 @@ def upserted_games(state: DataFrame | None, changes: DataFrame, index: DataFrame
     return upserted(state, changes, "game_idx")
 
 
-def exact_similar(vectors: DataFrame, k: int = 10) -> DataFrame:
-    v = vectors.select(F.col("game_idx").cast("long").alias("iid"), F.col("embedding").alias("i_vec"))
-    q = v.select(F.col("iid").alias("qid"), F.col("i_vec").alias("q_vec"))
-    return blocked_topk(q, v, k, cosine=True, exclude_self=True)
-
-
-def approx_similar_of(
-    vectors: DataFrame, k: int = 10, lists: int | None = None, probes: int | None = None, seed: int = 42,
-    target_recall: float = 0.9,
-):
-    """Coarse-cell search: K-means cells over unit vectors, each base probes its nearest cells.
-
-    Candidates are the members of the probed cells (excluding the base),
-    scored with the exact cosine and cut to the top ``k``. Recall@k is
-    measured against the exact blocked search; while it is below
-    ``target_recall`` the number of probed cells doubles (probing every cell
-    is the exact search). Returns (result, measured recall).
-    """
-    unit = vectors.select("game_idx", l2_normalize("embedding").alias("u"), "embedding")
-    n = unit.count()
-    lists = lists or max(1, int(round(n ** 0.5)))
-    probes = probes or max(1, lists // 4)
-    model, cells = FX.fit_kmeans(unit.select(F.col("game_idx").alias("idx"), F.col("u").alias("features")), k=lists, seed=seed)
-    centres = [c.tolist() for c in model.clusterCenters()]
-    # The centre table has ``lists`` rows (a parameter): a broadcast of proven size.
-    centre_df = vectors.sparkSession.createDataFrame(
-        [(i, [float(x) for x in c]) for i, c in enumerate(centres)], "cell INT, centre ARRAY<DOUBLE>"
-    )
-    members = materialize(
-        cells.select(F.col("idx").alias("game_idx"), F.col("cluster").alias("cell")).join(unit, "game_idx"), "ann-members"
-    )
-    near = materialize(
-        unit.select(F.col("game_idx").alias("base"), F.col("u").alias("bu"))
-        .crossJoin(F.broadcast(centre_df))
-        .select("base", "cell", dot("bu", "centre").alias("_d")),
-        "ann-near",
-    )
-    base_vec = vectors.select(F.col("game_idx").alias("base"), F.col("embedding").alias("be"))
-    exact = materialize(
-        exact_similar(vectors, k).select(F.col("qid").cast("int").alias("base_game_idx"), F.col("iid").cast("int").alias("game_idx")),
-        "ann-exact",
-    )
-    while True:
-        probe = top_k(near, ["base"], [F.col("_d").desc(), F.col("cell").asc()], probes).select("base", "cell")
-        cand = probe.join(members.select("cell", "game_idx", "embedding"), "cell").filter(F.col("game_idx") != F.col("base"))
-        scored = cand.join(base_vec, "base").select("base", "game_idx", cosine("be", "embedding").alias("score")).filter(
-            F.col("score").isNotNull()
-        )
-        approx = materialize(
-            top_k(scored, ["base"], [F.col("score").desc(), F.col("game_idx").asc()], k).select(
-                F.col("base").cast("int").alias("base_game_idx"), "rank", F.col("game_idx").cast("int").alias("game_idx"), "score"
-            ),
-            "approx-similar",
-        )
-        hits = exact.join(approx.select("base_game_idx", "game_idx", F.lit(1).alias("_hit")), ["base_game_idx", "game_idx"], "left")
-        recall = hits.groupBy("base_game_idx").agg(
-            (F.sum(F.coalesce("_hit", F.lit(0))) / F.count(F.lit(1))).alias("r")
-        ).agg(F.avg("r").alias("recall")).first()["recall"]
-        recall = float(recall if recall is not None else 1.0)
-        log.info("coarse-cell search with %d of %d cells: recall@%d = %.4f", probes, lists, k, recall)
-        if recall >= target_recall or probes >= lists:
-            return approx, recall
-        probes = min(lists, probes * 2)
-
-
-def approx_similar_items(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    vectors = materialize(published_vectors(spark, data_dir), "vectors")
-    approx, recall = approx_similar_of(vectors, k)
-    log.info("approximate similar items: recall@%d = %.4f", k, recall)
-    return approx
-
-
 # ---------------------------------------------------------------- popularity features
 
 
@@ -375,8 +305,18 @@ def retriever_baseline_ndcg(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- end-to-end runs
 
 
+def without_known(lists: DataFrame, known: DataFrame, k: int) -> DataFrame:
+    """The first ``k`` entries of every list that are not among the user's ``known`` games, ranked from 1."""
+    left = lists.join(known.select("user_idx", "game_idx").distinct(), ["user_idx", "game_idx"], "left_anti")
+    return top_k(left, ["user_idx"], [F.col("rank").asc()], k)
+
+
 def evaluate_lists(lists: dict[str, DataFrame], split_rows: DataFrame, k: int = 10) -> DataFrame:
-    """Long metric rows (model, split, metric, value) for several top-K tables on val and test."""
+    """Long metric rows (model, split, metric, value) for several ranked lists on val and test.
+
+    On test the games of val are known, so they are taken out of all lists and
+    the next ones move up. Lists should be longer than ``k`` for that.
+    """
     from recspark.plans.evaluation import metric_rows
 
     train = split_rows.filter(F.col("split") == "train")
@@ -384,10 +324,11 @@ def evaluate_lists(lists: dict[str, DataFrame], split_rows: DataFrame, k: int =
     pop = train.groupBy("game_idx").agg(F.count(F.lit(1)).alias("pop"))
     rows = None
     for model, preds in lists.items():
-        reach = M.catalogue_reach(preds, n_items, pop, k, "user_idx", "game_idx")
         for split in ("val", "test"):
             truth = split_rows.filter(F.col("split") == split).select("user_idx", "game_idx")
-            acc = M.ranking_accuracy(preds, truth, k, "user_idx", "game_idx").drop("n_users_scored")
+            shown = preds if split == "val" else without_known(preds, split_rows.filter(F.col("split") == "val"), k)
+            reach = M.catalogue_reach(shown, n_items, pop, k, "user_idx", "game_idx")
+            acc = M.ranking_accuracy(shown, truth, k, "user_idx", "game_idx").drop("n_users_scored")
             part = metric_rows(model, split, acc, reach)
             rows = part if rows is None else rows.unionByName(part)
     return rows
@@ -399,7 +340,7 @@ def run_hybrid(
 ):
     """ALS + a second retriever -> candidate union -> cohort and popularity features -> GBT -> top ``k``.
 
-    Returns (named top-K tables, fitted ALS model, cohort table, candidate rows).
+    Returns (named lists of up to ``n_second`` games, fitted ALS model, cohort table, candidate rows).
     """
     train = split_rows.filter(F.col("split") == "train")
     model = FX.fit_als(train, params or FX.AlsParams())
@@ -418,10 +359,10 @@ def run_hybrid(
     groups = RK.user_groups(feats)
     inputs = RK.RANKER_FEATURES + RK.PROPOSAL_FEATURES
     ranker = RK.fit_pointwise(groups.filter(F.col("group") == "train"), inputs)
-    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats, inputs), k), "run-hybrid")
+    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats, inputs), n_second), "run-hybrid")
     lists = {
-        "als": als_lists.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),
-        "second": second.filter(F.col("rank") < k).withColumn("rank", F.col("rank") + 1),
+        "als": als_lists.filter(F.col("rank") < n_second).withColumn("rank", F.col("rank") + 1),
+        "second": second.withColumn("rank", F.col("rank") + 1),
         "hybrid": hybrid,
     }
     return lists, model, user_cohorts, feats
@@ -445,15 +386,14 @@ def hybrid_training_run(spark: SparkSession, data_dir: str, k: int = 10) -> Data
     model.write().overwrite().save(f"{out}/als_model")
     steam = g.select("user_idx", "user_id").distinct()
     games = g.select("game_idx", "steam_appid").distinct()
-    recs = lists["hybrid"].join(steam, "user_idx").join(games, "game_idx").select(
+    recs = without_known(lists["hybrid"], g.filter(F.col("split") != "train"), k).join(steam, "user_idx").join(games, "game_idx").select(
         "user_id", "rank", F.col("steam_appid").cast("bigint"), "score", F.lit("hybrid-" + out.rsplit("-", 1)[-1]).alias("model_version")
     )
     write_table(recs, f"{out}/user_recommendations")
     write_table(user_cohorts, f"{out}/user_cohorts")
     write_table(cohort_top_of(cohort_popularity_of(train, user_cohorts)), f"{out}/cohort_top")
     pop = materialize(
-        __import__("recspark.operators.retrieval", fromlist=["popularity_topk"]).popularity_topk(train, k, "user_idx", "game_idx"),
-        "run-pop",
+        popularity_topk(train, DEPTH, "user_idx", "game_idx"), "run-pop"
     )
     metrics = evaluate_lists({"popularity": pop, "als": lists["als"], "pair_scorer": lists["second"], "hybrid": lists["hybrid"]}, g, k)
     from recspark.plans.evaluation import with_lift
@@ -466,7 +406,6 @@ def content_benchmark_run(spark: SparkSession, data_dir: str, k: int = 10) -> Da
 
     As in ``hybrid_training_run``, only the test figures compare the hybrid fairly.
     """
-    from recspark.operators.retrieval import popularity_topk as pop_topk
     from recspark.plans.evaluation import with_lift
     from recspark.plans.learned import two_tower_vectors
 
@@ -476,8 +415,8 @@ def content_benchmark_run(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     train = rows.filter(F.col("split") == "train")
     lists, _, _, _ = run_hybrid(rows, tower_users, tower_games, k, params=FX.AlsParams(rank=32, max_iter=8, alpha=20.0, reg=0.05), n_cohorts=12)
     base = {
-        "popularity": materialize(pop_topk(train, k, "user_idx", "game_idx"), "content-pop"),
-        "cooccurrence": materialize(cooc_topk(train, k, True, "user_idx", "game_idx"), "content-cooc"),
+        "popularity": materialize(popularity_topk(train, DEPTH, "user_idx", "game_idx"), "content-pop"),
+        "cooccurrence": materialize(cooc_topk(train, DEPTH, True, "user_idx", "game_idx"), "content-cooc"),
         "als": lists["als"],
         "two_tower": lists["second"],
         "hybrid": lists["hybrid"],
