@@ -2,9 +2,6 @@
 
 import random
 
-import numpy as np
-from pyspark.sql import functions as F
-
 from recspark.llm import language, lines, minhash, phrases, quality, surrogates
 
 ROWS = "doc_id long, text string"
