@@ -64,8 +64,12 @@ def build_cell_index(vectors: DataFrame, k: int = 10, recall: float = 0.97, seed
         return spark.createDataFrame([], CELLS), spark.createDataFrame([], CODES)
     share = min(1.0, 100.0 * MOST_CELLS / n)
     cells = min(MOST_CELLS, max(2, round(math.sqrt(n))))
-    model = KMeans(k=cells, maxIter=15, seed=seed, featuresCol="v").fit(unit.sample(share, seed).select(array_to_vector("u").alias("v")))
-    centres = np.array(model.clusterCenters())
+    different = [r.u for r in unit.select("u").distinct().limit(2).collect()]
+    if len(different) == 1:  # nothing to cluster
+        centres = np.array(different, np.float64)
+    else:
+        fitted = KMeans(k=cells, maxIter=15, seed=seed, featuresCol="v").fit(unit.sample(share, seed).select(array_to_vector("u").alias("v")))
+        centres = np.array(fitted.clusterCenters())
     placed = materialize(nearest_cells(unit, centres, len(centres)).select("id", "u", F.col("cells")[0].alias("cell")), "cells")
 
     sample = unit.orderBy(F.xxhash64("id")).limit(SAMPLE)

@@ -15,12 +15,10 @@ from pyspark.sql import functions as F
 from recspark.functions.vectors import resize
 from recspark.operators import factors as FX
 from recspark.operators import metrics as M
-from recspark.operators import negatives as NG
 from recspark.operators import ranking as RK
 from recspark.operators.core import top_k
 from recspark.operators.retrieval import cooccurrence_topk as cooc_topk
 from recspark.operators.retrieval import popularity_topk
-from recspark.plans import content as CT
 from recspark.plans.lake import gold_rows, silver_games_of, silver_layer
 from recspark.plans.serving import cohort_popularity_of, cohorts
 from recspark.session import materialize, run_dir
@@ -338,7 +336,7 @@ def run_hybrid(
     split_rows: DataFrame, second_users: DataFrame, second_games: DataFrame, k: int = 10,
     n_first: int = 150, n_second: int = 50, params: FX.AlsParams | None = None, n_cohorts: int = 16,
 ):
-    """ALS + a second retriever -> candidate union -> cohort and popularity features -> GBT -> top ``k``.
+    """ALS + a second retriever -> candidate union -> cohort and popularity features -> boosted pairwise trees -> lists.
 
     Returns (named lists of up to ``n_second`` games, fitted ALS model, cohort table, candidate rows).
     """
@@ -358,8 +356,8 @@ def run_hybrid(
     feats = materialize(hybrid_features_of(split_rows, cands, users, games, user_cohorts), "run-ranker-rows")
     groups = RK.user_groups(feats)
     inputs = RK.RANKER_FEATURES + RK.PROPOSAL_FEATURES
-    ranker = RK.fit_pointwise(groups.filter(F.col("group") == "train"), inputs)
-    hybrid = materialize(RK.rerank(RK.score_pointwise(ranker, feats, inputs), n_second), "run-hybrid")
+    ranker = RK.fit_pairwise_trees(groups.filter(F.col("group") == "train"), inputs)
+    hybrid = materialize(RK.rerank(RK.score_pairwise_trees(ranker, feats, inputs), n_second), "run-hybrid")
     lists = {
         "als": als_lists.filter(F.col("rank") < n_second).withColumn("rank", F.col("rank") + 1),
         "second": second.withColumn("rank", F.col("rank") + 1),

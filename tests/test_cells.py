@@ -30,6 +30,9 @@ def test_index_of_few_or_no_vectors(spark):
     for n in (0, 1, 3):
         vectors = table(spark, np.eye(3)[:n])
         assert search_cells(*build_cell_index(vectors), vectors, vectors).count() == n * (n - 1)
+    vectors = table(spark, np.eye(2)[[0, 1] * 20])
+    found = search_cells(*build_cell_index(vectors), vectors, vectors).collect()
+    assert len(found) == 400 and all(abs(r.score - 1) < 1e-9 and r.qid % 2 == r.iid % 2 for r in found)
 
 
 def test_similar_games_come_from_the_stored_index(spark, tiny, monkeypatch):
