@@ -43,3 +43,17 @@ def test_approximate_percentiles_stay_within_one_percent_of_ranks(spark, tiny):
         for name, x in telemetry.PERCENTILES:
             ranks = [k for k, d in enumerate(v) if d == r[name]]
             assert min(abs(k - int(len(v) * x)) for k in ranks) <= 0.01 * len(v)
+
+
+def test_negatives_skip_owned_games_and_follow_their_chances(spark):
+    owned = {(u, g) for u in range(300) for g in range(10) if (u + g) % 3 == 0 or g in (4, 5)}
+    positives = spark.createDataFrame(sorted(owned), "user_idx INT, game_idx INT")
+    probs = spark.createDataFrame([(g, (g + 1) / 55) for g in range(10)], "game_idx INT, prob DOUBLE")
+    drawn = negatives.hard_negatives(positives, probs, 10, 8).collect()
+    assert len(drawn) == 8 * len(owned) and not owned & {(r.user_idx, r.neg_game_idx) for r in drawn}
+    free = {u: [g for g in range(10) if (u, g) not in owned] for u in range(300)}
+    for kind, chance in (("popularity", lambda g: g + 1), ("uniform", lambda g: 1)):
+        picks = [r for r in drawn if r.kind == kind]
+        for game in (0, 9):
+            expected = sum(chance(game) / sum(map(chance, free[r.user_idx])) for r in picks if game in free[r.user_idx])
+            assert abs(sum(r.neg_game_idx == game for r in picks) - expected) < 5 * expected ** 0.5
