@@ -3,7 +3,8 @@
 Each job reads its feed as a file stream with an explicit schema, keeps its
 progress in a checkpoint folder (a restart resumes where it stopped) and
 writes either an append-only Parquet table (exactly-once file sink) or, for
-keyed state, micro-batches merged idempotently into versioned tables.
+keyed state, micro-batches merged idempotently into tables of which only the
+touched buckets are rewritten.
 Calls use ``trigger(availableNow=True)`` so a run processes what has arrived
 and stops; the same code runs continuously with another trigger.
 """
@@ -12,11 +13,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recspark.operators.core import latest_per_key
+from recspark.operators.sessions import assign_sessions
+from recspark.plans.telemetry import SESSION_GAP_SECONDS
 from recspark.session import path_exists, run_dir
+from recspark.sources.buckets import change_buckets, read_buckets
 from recspark.sources.tables import SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -190,35 +194,22 @@ def latency_history_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- keyed upserts
 
 
-def rec_upsert_from_stream(spark: SparkSession, data_dir: str, table_dir: str, checkpoint: str) -> DataFrame:
+def rec_upsert_from_stream(spark: SparkSession, data_dir: str, table_dir: str, checkpoint: str, max_files: int | None = None) -> DataFrame:
     """Merge each micro-batch of published lists into the serving state, keyed by (user_id, rank).
 
-    The state after batch e is written to ``table_dir/v=<e>`` as the
-    per-key maximum (published_at, model_version) of the previous state and
-    the batch, so late old batches never overwrite newer rows and a replayed
-    batch rewrites the same version with the same rows.
+    A key keeps its row with the greatest (published_at, model_version), so late
+    old batches never overwrite newer rows. Only the buckets of users in the
+    batch are rewritten. ``checkpoint`` belongs to the table: start both afresh or neither.
     """
     cols = ["user_id", "rank", "steam_appid", "score", "model_version", "published_at"]
+    newest = lambda rows: latest_per_key(rows, ["user_id", "rank"], ["published_at", "model_version"]).select(*cols)
 
     def merge(batch: DataFrame, epoch: int) -> None:
-        prev = None
-        if path_exists(spark, table_dir):
-            versions = [
-                int(r["v"]) for r in spark.read.parquet(table_dir).select("v").distinct().collect() if int(r["v"]) < epoch
-            ]
-            if versions:
-                prev = spark.read.parquet(f"{table_dir}/v={max(versions)}").select(*cols)
-        data = batch.select(*cols) if prev is None else prev.unionByName(batch.select(*cols))
-        state = latest_per_key(data, ["user_id", "rank"], ["published_at", "model_version"]).select(*cols)
-        state.write.mode("overwrite").parquet(f"{table_dir}/v={epoch}")
+        change_buckets(batch.select(*cols), table_dir, "user_id", epoch, newest)
 
-    q = (
-        read_stream(spark, data_dir, "rec_updates").writeStream.foreachBatch(merge)
-        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    )
-    _run(q)
-    latest = spark.read.parquet(table_dir).agg(F.max("v")).first()[0]
-    return spark.read.parquet(f"{table_dir}/v={latest}").select("user_id", "rank", "steam_appid", "score", "model_version")
+    lists = read_stream(spark, data_dir, "rec_updates", max_files)
+    _run(lists.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    return (read_buckets(spark, table_dir) or spark.createDataFrame([], SCHEMAS["rec_updates"])).select(*cols[:-1])
 
 
 def rec_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -226,6 +217,54 @@ def rec_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return rec_upsert_from_stream(spark, data_dir, f"{base}/user_recommendations", f"{base}/_checkpoint")
 
 
+# ---------------------------------------------------------------- sessions
+
+
+def joined_sessions(sessions: DataFrame, gap_seconds: int) -> DataFrame:
+    """Sessions of a user that lie less than ``gap_seconds`` apart, or overlap, become one."""
+    in_time = Window.partitionBy("user_id").orderBy("first", "last")
+    before = F.max("last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    apart = before.isNull() | (F.unix_micros("first") - F.unix_micros(before) >= gap_seconds * 1_000_000)
+    numbered = sessions.withColumn("_new", apart.cast("int")).withColumn("_id", F.sum("_new").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_id").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"),
+        F.array_distinct(F.flatten(F.collect_list("statuses"))).alias("statuses"),
+    ).drop("_id")
+
+
+def sessions_from_stream(
+    spark: SparkSession, data_dir: str, table_dir: str, checkpoint: str, max_files: int | None = None, gap_seconds: int = SESSION_GAP_SECONDS,
+) -> DataFrame:
+    """Activity sessions kept up to date by a stream over the log; returns all sessions so far.
+
+    Lines of a micro-batch first become sessions of their own, which then join
+    the stored ones of the same users: a late line may extend a session or make
+    two into one. Each request_id counts once. ``checkpoint`` belongs to the table.
+    """
+    lines = read_stream(spark, data_dir, "access_log", max_files).where("user_id IS NOT NULL")
+    lines = lines.select("user_id", "ts", "status", "request_id").dropDuplicates(["request_id"])
+
+    def merge(batch: DataFrame, epoch: int) -> None:
+        found = assign_sessions(batch.persist(), "user_id", "ts", gap_seconds, tie="request_id").groupBy("user_id", "session_id").agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last"), F.count("*").alias("requests"), F.collect_set("status").alias("statuses"))
+        change_buckets(found.drop("session_id"), table_dir, "user_id", epoch, lambda rows: joined_sessions(rows, gap_seconds))
+        batch.unpersist()
+
+    writer = lines.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    _run(_start_with_state_on_disk(spark, writer.trigger(availableNow=True)))
+    stored = read_buckets(spark, table_dir) or spark.createDataFrame(
+        [], "user_id STRING, first TIMESTAMP, last TIMESTAMP, requests BIGINT, statuses ARRAY<INT>")
+    return stored.select(
+        "user_id", F.col("first").alias("session_start"), (F.col("last") + F.make_dt_interval(secs=F.lit(gap_seconds))).alias("session_end"),
+        "requests", F.size("statuses").cast("bigint").alias("distinct_status"))
+
+
+def request_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions of players, kept by a stream over the log."""
+    base = run_dir(spark, "stream-sessions")
+    return sessions_from_stream(spark, data_dir, f"{base}/sessions", f"{base}/_checkpoint")
+
+
 # ---------------------------------------------------------------- ingestion progress
 
 

@@ -6,7 +6,8 @@ from collections import defaultdict
 from pyspark.sql import functions as F
 
 from recspark import oracle
-from recspark.plans import serving
+from recspark.plans import serving, telemetry
+from recspark.sources.buckets import change_buckets, read_buckets
 from recspark.sources.tables import SCHEMAS
 from recspark.streaming import jobs
 
@@ -72,3 +73,33 @@ def test_progress_is_logged_once_per_mark(spark, tmp_path, caplog):
             totals = jobs.ingest_progress_from_stream(spark, str(feed), out, state, every=5).collect()
     assert [tuple(r) for r in totals] == [(12, 12, 6)]
     assert [m.split(";")[0] for m in caplog.messages] == ["ingestion progress: 5 users reached", "ingestion progress: 10 users reached"]
+
+
+def test_sessions_join_over_late_lines_and_a_restart(spark, data_root, tmp_path):
+    source = f"{data_root}/sf0.001"
+    log = spark.read.parquet(f"{source}/access_log.parquet")
+    feed, out, state = tmp_path / "feed", str(tmp_path / "out"), str(tmp_path / "state")
+    part_of = F.pmod(F.xxhash64("request_id", "logged_at"), F.lit(3))  # lines of one session arrive in any order
+    for part in range(3):
+        log.where(part_of == part).unionByName(log.limit(20)).coalesce(1).write.parquet(str(feed / f"access_log-{part}.parquet"))
+        sessions = jobs.sessions_from_stream(spark, str(feed), out, state, max_files=1)
+    assert oracle.diff(sessions, telemetry.REQUEST_SESSIONS_SQL, source) is None
+
+
+def test_a_small_change_rewrites_its_buckets_only(spark, tmp_path):
+    table, schema = str(tmp_path / "table"), "user STRING, n INT"
+    greatest = lambda rows: rows.groupBy("user").agg(F.max("n").alias("n"))
+    first = spark.createDataFrame([(str(k), k) for k in range(500)], schema)
+    assert len(change_buckets(first, table, "user", 0, greatest, buckets=16)) == 16
+    before = read_buckets(spark, table)
+    small = spark.createDataFrame([("7", 1000), ("8", 1), ("new", 5)], schema)
+    assert 1 <= len(change_buckets(small, table, "user", 1, greatest)) <= 3
+    assert change_buckets(small.withColumn("n", F.col("n") * 2), table, "user", 1, greatest) == []  # a replay
+    assert change_buckets(small.limit(0), table, "user", 2, greatest) == []
+    expected = {str(k): k for k in range(500)}
+    assert {r.user: r.n for r in before.collect()} == expected  # a reader from before the change
+    # A change that was cut off before its last step stays unseen, and is made again.
+    small.withColumn("bucket", F.lit(3)).write.partitionBy("bucket").parquet(f"{table}/data/3")
+    assert {r.user: r.n for r in read_buckets(spark, table).collect()} == expected | {"7": 1000, "new": 5}
+    change_buckets(spark.createDataFrame([("9", 90)], schema), table, "user", 3, greatest)
+    assert {r.user: r.n for r in read_buckets(spark, table).collect()} == expected | {"7": 1000, "new": 5, "9": 90}
