@@ -24,8 +24,13 @@ RADIUS = 2 * (len(BLOCKS) - 1) - 1
 BROADCAST_SHINGLES = 1_000_000
 
 
+# Scripts written without spaces: each letter is a word.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
+
+
 def words() -> Column:
-    return F.filter(F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.filter(F.split(F.lower("text"), BETWEEN_WORDS), lambda w: w != "")
 
 
 def shingle_places(rows: DataFrame) -> DataFrame:
@@ -75,6 +80,23 @@ def weight_of(shingles: Column) -> Column:
     return F.aggregate(shingles, F.lit(0).cast("long"), lambda total, s: total + s["weight"])
 
 
+def whole_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where documents hold all words of a short item in a row: (id, item, start, similarity), the first place of each pair."""
+    items = items.select("item", F.explode(F.array(words())).alias("w")).where(F.size("w").between(1, SHINGLE - 1))
+    items = materialize(items.select("item", F.size("w").alias("n"), F.array_join("w", " ").alias("passage")), "short-items")
+    lengths = sorted(r["n"] for r in items.select("n").distinct().collect())  # fewer than SHINGLE numbers
+    none = F.array().cast("array<struct<start: int, passage: string>>")
+
+    def runs(n: int) -> Column:
+        run = lambda i: F.struct(i.alias("start"), F.array_join(F.slice("w", i + 1, n), " ").alias("passage"))
+        return F.when(F.size("w") >= n, F.transform(F.sequence(F.lit(0), F.size("w") - n), run)).otherwise(none)
+
+    placed = docs.select("id", F.explode(F.array(words())).alias("w")).select("id", F.explode(F.concat(none, *[runs(n) for n in lengths])).alias("run")).select("id", "run.*")
+    if items.count() <= BROADCAST_SHINGLES:
+        items = F.broadcast(items)
+    return placed.join(items, "passage").groupBy("id", "item").agg(F.min("start").alias("start"), F.lit(1.0).alias("similarity"))
+
+
 def benchmark_passages(
     docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
     item: str = "item_id", item_text: str = "text", least: float = 0.75,
@@ -83,11 +105,14 @@ def benchmark_passages(
 
     One row per pair, with the best window's first word and its similarity: the
     letters in common five-word shingles over those in all shingles of either.
-    Words are runs of letters and digits, in lower case. Null and shorter texts
-    and rows with a null key take no part; repeated rows count once.
+    Words are runs of letters and digits, in lower case; in scripts without spaces
+    each letter is one. An item of fewer than five words is found where all of them
+    stand in a row, so leave ordinary phrases out of the benchmark. Null texts, texts
+    without words and rows with a null key take no part; repeated rows count once.
     """
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).where("id IS NOT NULL AND text IS NOT NULL")
     items = benchmark.select(F.col(item).alias("item"), F.col(item_text).alias("text")).where("item IS NOT NULL AND text IS NOT NULL")
+    short = whole_passages(docs, items.distinct())
     items = materialize(shingled(items.distinct()).where(F.size("shingles") > 0).drop("text"), "benchmark-items")
     known = items.select("n_words", F.posexplode("shingles").alias("place", "s")).select(
         F.col("s.hash").alias("hash"), "n_words", "place").distinct()
@@ -110,7 +135,8 @@ def benchmark_passages(
     similarity = common / (weight_of(F.col("set")) + weight_of(F.col("item_set")) - common)
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     found = near.withColumn("similarity", similarity).where(F.col("similarity") >= least).groupBy("id", "item").agg(best)
-    return found.select(F.col("id").alias(key), F.col("item").alias(item), "best.start", "best.similarity")
+    found = found.select("id", "item", "best.start", "best.similarity").unionByName(short)
+    return found.select(F.col("id").alias(key), F.col("item").alias(item), "start", "similarity")
 
 
 def document_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

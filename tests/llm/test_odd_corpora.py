@@ -2,7 +2,7 @@
 
 import random
 
-from recspark.llm import language, lines, minhash, phrases, quality, surrogates
+from recspark.llm import contamination, language, lines, minhash, phrases, quality, surrogates
 
 ROWS = "doc_id long, text string"
 
@@ -56,3 +56,14 @@ def test_a_language_of_long_texts_only_is_learned(spark):
     fresh = spark.createDataFrame([(text(sounds[name], 60), name) for name in sounds], "text string, lang string")
     got = fresh.select("lang", language.language_column(spark, model)["lang_pred"].alias("found")).collect()
     assert all(r.lang == r.found for r in got)
+
+
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    # Sentences made up for the test.
+    chinese = "水在标准大气压下的沸点是一百摄氏度"
+    docs = [(1, f"今天我们学习物理。{chinese}，请记住。"), (2, "今天我们学习化学。冰在常温下会慢慢融化成水，请记住。"),
+            (3, "It asks: who wrote Hamlet? Nobody knew."), (4, "Hamlet wrote: who?"), (5, ""), (6, None)]
+    items = [(1, chinese), (2, "Who wrote Hamlet?"), (3, "..."), (4, None)]
+    found = contamination.benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.start, r.similarity) for r in found) == [(1, 1, 8, 1.0), (3, 2, 2, 1.0)]
