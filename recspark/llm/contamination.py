@@ -24,13 +24,16 @@ RADIUS = 2 * (len(BLOCKS) - 1) - 1
 BROADCAST_SHINGLES = 1_000_000
 
 
-# Scripts written without spaces: each letter is a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-BETWEEN_WORDS = rf"[^\p{{L}}\p{{N}}]+|(?<={UNSPACED})|(?={UNSPACED})"
+# Letters of scripts written without spaces: Thai, Lao, Burmese, Khmer, kana, and Chinese characters.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
+BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
 def words() -> Column:
-    return F.filter(F.split(F.lower("text"), BETWEEN_WORDS), lambda w: w != "")
+    """Runs of letters and digits in lower case; each letter of an unspaced script is a word."""
+    text = F.lower("text")
+    each_letter = F.split(text, f"{BETWEEN_WORDS}|(?<={UNSPACED})|(?={UNSPACED})")
+    return F.filter(F.when(F.col("text").rlike(UNSPACED), each_letter).otherwise(F.split(text, BETWEEN_WORDS)), lambda w: w != "")
 
 
 def shingle_places(rows: DataFrame) -> DataFrame:
