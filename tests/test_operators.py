@@ -214,3 +214,23 @@ def test_cooccurrence_sums_over_blocks_with_a_game_of_all_users(spark):
     whole = cooccurrence_topk(df, 3)
     cut = cooccurrence_topk(df, 3, block_rows=50, tile_cells=16)
     assert sorted(map(tuple, cut.collect())) == sorted(map(tuple, whole.collect()))
+
+
+@pytest.mark.parametrize("binary", [True, False])
+def test_cooccurrence_lists_stay_whole_when_few_games_are_scored_first(spark, binary):
+    # User 0 owns rare games only, so its list is filled by games far down the order of popularity.
+    owned = {(u, g): 1 + (u * g) % 3 for u in range(1, 40) for g in range(25) if (u * 7 + g * g) % (g + 2) == 0}
+    owned |= {(0, 30): 1, (0, 31): 2, (40, 30): 1, (40, 31): 1, (40, 32): 1, (40, 33): 2, (41, 33): 1, (41, 2): 1}
+    df = spark.createDataFrame([(u, g, 0.5) for (u, g), n in owned.items() for _ in range(n)], "user_idx INT, item_idx INT, confidence DOUBLE")
+    w = {key: n if binary else n / 2 for key, n in owned.items()}
+    expected = set()
+    for user in {u for u, _ in owned}:
+        mine = {g for u, g in owned if u == user}
+        scores = {}
+        for (v, j), x in w.items():
+            if j not in mine:
+                scores[j] = scores.get(j, 0) + sum(x * w.get((v, i), 0) for i in mine)
+        ranked = sorted((-x, j) for j, x in scores.items() if x > 0)[:3]
+        expected |= {(user, rank, j, -x) for rank, (x, j) in enumerate(ranked, 1)}
+    for sizes in ({"first_columns": 3}, {"first_columns": 4, "tile_cells": 60, "block_rows": 30}):
+        assert {tuple(r) for r in cooccurrence_topk(df, 3, binary, **sizes).collect()} == expected
