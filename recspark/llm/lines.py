@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter, defaultdict
+from functools import lru_cache
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +24,49 @@ from recspark.llm.tables import read_corpus
 from recspark.session import materialize
 
 LINE_FEED = 0x0A
-# Repeated lines with more pairs of places than this are paired copy by copy.
-MOST_PAIRS = 1 << 20
 
 
 def repeated_pairs(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Places of equal lines, by place in ``b``; their longest ascending run is the longest common subsequence."""
-    places = defaultdict(list)
+    """Places of a longest common subsequence, ascending in both lists.
+
+    After each line of ``b``, the bits that are 0 mark the places of ``a`` where the
+    longest common subsequence grows by one. Every so many lines these bits are
+    kept, and the lines between are gone through again on the way back, so long
+    lists of equal lines need neither all their pairs nor the bits of every line.
+    """
+    places, whole = defaultdict(list), (1 << len(a)) - 1
     for k, line in enumerate(a):
         places[line].append(k)
-    if sum(len(places[line]) for line in b if line in places) <= MOST_PAIRS:
-        return [(x, y) for y, line in enumerate(b) if line in places for x in reversed(places[line])]
-    copies = {line: iter(x) for line, x in places.items()}
-    return [(x, y) for y, line in enumerate(b) if (x := next(copies.get(line, iter(())), None)) is not None]
+
+    @lru_cache(256)
+    def mask(line: int) -> int:
+        at = np.zeros(len(a), bool)
+        at[places[line]] = True
+        return int.from_bytes(np.packbits(at, bitorder="little").tobytes(), "little")
+
+    def after(bits: int, line: int) -> int:
+        if line not in places:
+            return bits
+        equal = bits & mask(line)
+        return (bits + equal | bits - equal) & whole
+
+    step = isqrt(len(b)) + 1
+    kept, bits = [], whole
+    for y, line in enumerate(b):
+        if y % step == 0:
+            kept.append(bits)
+        bits = after(bits, line)
+    x, found = (bits ^ whole).bit_length() - 1, []
+    for block in range(len(kept) - 1, -1, -1):
+        before = [kept[block]]
+        lines = b[block * step : (block + 1) * step]
+        for line in lines[:-1]:
+            before.append(after(before[-1], line))
+        for y in range(len(lines) - 1, -1, -1):
+            if x >= 0 and lines[y] == a[x]:
+                found.append((x, block * step + y))
+                x = ((before[y] ^ whole) & ((1 << x) - 1)).bit_length() - 1
+    return found[::-1]
 
 
 def patience(a: list[int], b: list[int]) -> list[tuple[int, int]]:

@@ -151,9 +151,11 @@ def test_repeated_lines_find_a_partner(spark):
     assert {r.doc_id: r.n_removed_lines for r in got} == {1: 0, 2: 2, 3: 4, 4: 5}
 
 
-def test_unanchored_lines_with_too_many_pairs(monkeypatch):
-    monkeypatch.setattr(lines, "MOST_PAIRS", 3)
+def test_unanchored_lines_with_too_many_pairs():
     assert lines.patience([7, 1, 1, 2, 2, 7], [8, 1, 1, 2, 2, 8]) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+    # Long lists are aligned like short ones: all but one line of each has a partner.
+    for n in (3, 800):
+        assert lines.patience([1, 2] * n, [2, 1] * n) == [(k, k + 1) for k in range(2 * n - 1)]
 
 
 def test_common_lines_in_another_order():
