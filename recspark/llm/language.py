@@ -14,7 +14,8 @@ every language alike); no part of a text is left out.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,31 @@ UNKNOWN = "und"
 STRETCH = 256
 
 
+@dataclass
+class Automaton:
+    """Transitions in the order of their states: how many each state has, their symbols and their targets."""
+
+    counts: np.ndarray
+    symbols: np.ndarray
+    targets: np.ndarray
+
+
 @dataclass
 class LanguageModel:
-    """``symbols`` maps a byte to its column; ``tables[i]`` holds 2 * (next row) + (1 if a phrase ended)."""
+    """``symbols`` maps a byte to its column; ``automata`` holds one automaton per language.
+
+    Automata are sent to the tasks as they are. The dense tables, many times as
+    large, are made where texts are parsed.
+    """
 
     languages: list[str]
     symbols: np.ndarray
     width: int
-    tables: list[np.ndarray]
+    automata: list[Automaton]
+
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        return [parse_table(automaton, self.width) for automaton in self.automata]
 
 
 def symbol_runs(data: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -51,8 +69,8 @@ def symbol_runs(data: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends:
     return coded[keep], sums[starts], sums[ends]
 
 
-def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
-    """Transitions of the smallest automaton that accepts every substring of the sequence."""
+def suffix_automaton(symbols: list[int]) -> Automaton:
+    """The smallest automaton that accepts every substring of the sequence."""
     nexts, links, lengths, last = [{}], [-1], [0], 0
     for symbol in symbols:
         state = len(nexts)
@@ -77,21 +95,25 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
                     at = links[at]
                 links[target] = links[state] = copy
         last = state
-    return nexts
+    n = sum(map(len, nexts))
+    return Automaton(
+        np.fromiter(map(len, nexts), np.uint8, len(nexts)), np.fromiter((s for x in nexts for s in x), np.uint8, n),
+        np.fromiter((t for x in nexts for t in x.values()), np.int32, n))
 
 
-def parse_table(nexts: list[dict[int, int]], width: int) -> np.ndarray:
-    """Dense table of the greedy parse: a missing transition ends the phrase and starts one with the symbol."""
-    table = np.full((len(nexts), width), -1, np.int32)
-    rows = np.repeat(np.arange(len(nexts)), [len(x) for x in nexts])
-    table[rows, np.fromiter((s for x in nexts for s in x), np.int64, len(rows))] = np.fromiter(
-        (t for x in nexts for t in x.values()), np.int64, len(rows)
-    )
+def parse_table(automaton: Automaton, width: int) -> np.ndarray:
+    """Dense table of the greedy parse: 2 * (first cell of the next state's row) + (1 if a phrase ended).
+
+    A missing transition ends the phrase and starts one with the symbol.
+    """
+    table = np.full((len(automaton.counts), width), -1, np.int32)
+    table[np.repeat(np.arange(len(table)), automaton.counts), automaton.symbols] = automaton.targets
     missing = table < 0
-    restart = np.maximum(table[0], 0)
-    table = np.where(missing, restart, table) * (2 * width) + missing
+    np.copyto(table, np.maximum(table[0], 0), where=missing)
+    table *= 2 * width
+    table += missing
     table[:, width - 1] = 0  # padding: back to the root, no phrase
-    return table.astype(np.int32).ravel()
+    return table.ravel()
 
 
 def learn_languages(
@@ -134,17 +156,17 @@ def fit_model(texts: dict[str, list[str]]) -> LanguageModel:
     symbols[0x80:] = symbols[0x61:0x7B] = len(letters) + 1  # a letter that no sample has
     symbols[letters] = np.arange(1, len(letters) + 1)
     width = len(letters) + 3
-    tables = []
+    automata = []
     for text in joined.values():
         data = np.frombuffer(text, np.uint8)
         coded, _, _ = symbol_runs(data, symbols, np.array([0]), np.array([len(data)]))
-        tables.append(parse_table(suffix_automaton(coded.tolist()), width))
-    return LanguageModel(list(joined), symbols, width, tables)
+        automata.append(suffix_automaton(coded.tolist()))
+    return LanguageModel(list(joined), symbols, width, automata)
 
 
 def phrase_counts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """Phrases of every text under each language (texts x languages), and the symbols parsed."""
-    counts = np.zeros((len(column), len(model.tables)), np.int64)
+    counts = np.zeros((len(column), len(model.automata)), np.int64)
     sizes = np.zeros(len(column), np.int64)
     for texts in text_slices(pc.utf8_lower(column)):
         coded, starts, ends = symbol_runs(texts.data, model.symbols, texts.starts, texts.ends)
@@ -177,7 +199,7 @@ def language_column(spark: SparkSession, model: LanguageModel, text: str | Colum
     language saves against the next best (1 when only one is learned); ties go
     to the language that comes first by name.
     """
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(replace(model))  # without tables that were made here
     kind = "lang_pred string, score double, phrase_rate double"
 
     @arrow_udf(kind)

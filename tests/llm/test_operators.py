@@ -1,10 +1,13 @@
 """Corpus operators against brute force on small, made-up rows that include odd ones."""
 
 import collections
+import pickle
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -225,6 +228,15 @@ def test_language_and_odd_texts(spark):
     assert all(r.l.lang_pred == r.expected and 0 <= r.l.score <= 1 for r in table.collect())
 
 
+def test_language_model_travels_without_its_tables(spark):
+    letters = [chr(c) for c in range(0x61, 0x7B)] + list("äöüßéèàç")
+    draw = random.Random(3)
+    model = language.fit_model({name: ["".join(draw.choices(letters, k=4000))] for name in ("aa", "bb")})  # made-up languages
+    tables = sum(table.nbytes for table in model.tables)
+    assert 10 * len(pickle.dumps(replace(model))) < tables
+    assert language.phrase_counts(pa.array(["häuser"]), replace(model))[1].tolist() == [len("häuser".encode())]
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(
