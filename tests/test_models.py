@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from recspark.operators import factors, metrics, ranking
@@ -76,3 +77,27 @@ def test_grid_search_reports_every_configuration_and_its_best(spark, tiny):
     rows = training.als_grid_search(spark, tiny, configs).collect()
     assert {(r["rank"], r.reg, r.alpha, r.max_iter) for r in rows} == {(c.rank, c.reg, c.alpha, c.max_iter) for c in configs}
     assert [r.rmse for r in rows if r.chosen] == [min(r.rmse for r in rows)]
+
+
+def test_pair_scorer_step_equals_the_plain_gradient(spark, monkeypatch):
+    draw = np.random.default_rng(5)
+    rows = [(int(u), int(i), float(y), 1.0 + float(y)) for u, i, y in zip(draw.integers(0, 9, 300), draw.integers(0, 7, 300), draw.integers(0, 2, 300))]
+    examples = spark.createDataFrame([*rows, (1, None, 1.0, 1.0)], "user_idx INT, game_idx INT, label DOUBLE, weight DOUBLE")
+    monkeypatch.setattr(factors, "EXAMPLES_PER_BLOCK", 40)
+    history = []
+    factors.logistic_mf(examples, dim=3, epochs=2, on_epoch=lambda _, *tables: history.append([{r.idx: np.array(r.features) for r in t.collect()} for t in tables]))
+    (users, games), (_, found) = history
+    for game, vector in games.items():
+        met = [(users[u], y, w) for u, i, y, w in rows if i == game]
+        pull = sum(w * (y - 1 / (1 + np.exp(-vector @ p))) * p for p, y, w in met)
+        assert np.allclose(found[game], vector + (pull - vector) / (sum(w * p @ p for p, _, w in met) / 4 + 1), atol=1e-6)
+
+
+def test_vectors_travel_in_proportion_to_the_examples():
+    per_example = []
+    for size in (1, 10):
+        n, users, games = 10**7 * size, 10**5 * size, 10**4 * size
+        by_user, by_item = factors._grid(n, users, games, 12)
+        per_example.append((users * by_item + games * by_user) / n)
+        assert by_user * by_item * factors.EXAMPLES_PER_BLOCK >= n
+    assert per_example[1] <= per_example[0] < 0.05
