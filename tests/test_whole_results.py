@@ -57,3 +57,17 @@ def test_negatives_skip_owned_games_and_follow_their_chances(spark):
         for game in (0, 9):
             expected = sum(chance(game) / sum(map(chance, free[r.user_idx])) for r in picks if game in free[r.user_idx])
             assert abs(sum(r.neg_game_idx == game for r in picks) - expected) < 5 * expected ** 0.5
+
+
+@pytest.mark.parametrize("kind", ["uniform", "hard"])
+def test_more_positives_make_more_tasks_not_larger_ones(spark, kind, monkeypatch):
+    monkeypatch.setattr(negatives, "ROWS_PER_TASK", 50)
+    positives = spark.createDataFrame([(u, g) for u in range(400) for g in range(5)], "user_idx int, game_idx int")
+    if kind == "uniform":
+        drawn = negatives.uniform_negatives(positives, 20, 4)
+    else:
+        probs = spark.createDataFrame([(i, 0.05) for i in range(20)], "game_idx int, prob double")
+        drawn = negatives.hard_negatives(positives, probs, 20, 4)
+    sizes = drawn.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 8000
+    assert max(r["count"] for r in sizes) < 8000 / 8
