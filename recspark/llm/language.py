@@ -6,16 +6,17 @@ is the longest stretch that occurs in the sample, so a text of the automaton's
 own language falls into fewer, longer phrases. The language that needs the
 fewest phrases per character wins.
 
-The automata become dense transition tables, and all stretches of a batch walk
-them in step, one character at a time, as NumPy arrays. Texts are cut into
+The automata become dense transition tables, one language after another, and
+all stretches of a batch walk them in step, one character at a time, as NumPy
+arrays. A task holds a single table, however many languages there are. Texts are cut into
 stretches of ``STRETCH`` characters for that (a phrase also ends there, in
 every language alike); no part of a text is left out.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
-from functools import cached_property
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +46,7 @@ class LanguageModel:
     """``symbols`` maps a byte to its column; ``automata`` holds one automaton per language.
 
     Automata are sent to the tasks as they are. The dense tables, many times as
-    large, are made where texts are parsed.
+    large, are made one at a time where texts are parsed, and not kept.
     """
 
     languages: list[str]
@@ -53,9 +54,9 @@ class LanguageModel:
     width: int
     automata: list[Automaton]
 
-    @cached_property
-    def tables(self) -> list[np.ndarray]:
-        return [parse_table(automaton, self.width) for automaton in self.automata]
+    @property
+    def tables(self) -> Iterator[np.ndarray]:
+        return (parse_table(automaton, self.width) for automaton in self.automata)
 
 
 def symbol_runs(data: np.ndarray, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray):
@@ -106,14 +107,13 @@ def parse_table(automaton: Automaton, width: int) -> np.ndarray:
 
     A missing transition ends the phrase and starts one with the symbol.
     """
-    table = np.full((len(automaton.counts), width), -1, np.int32)
-    table[np.repeat(np.arange(len(table)), automaton.counts), automaton.symbols] = automaton.targets
-    missing = table < 0
-    np.copyto(table, np.maximum(table[0], 0), where=missing)
-    table *= 2 * width
-    table += missing
-    table[:, width - 1] = 0  # padding: back to the root, no phrase
-    return table.ravel()
+    first = automaton.counts[0]
+    moved = automaton.targets * np.int32(2 * width)
+    missing = np.ones(width, np.int32)
+    missing[automaton.symbols[:first]] += moved[:first]
+    table = np.tile(missing, len(automaton.counts))
+    table[np.repeat(np.arange(len(automaton.counts)) * width, automaton.counts) + automaton.symbols] = moved
+    return table
 
 
 def learn_languages(
@@ -155,7 +155,7 @@ def fit_model(texts: dict[str, list[str]]) -> LanguageModel:
     symbols = np.zeros(256, np.uint8)
     symbols[0x80:] = symbols[0x61:0x7B] = len(letters) + 1  # a letter that no sample has
     symbols[letters] = np.arange(1, len(letters) + 1)
-    width = len(letters) + 3
+    width = len(letters) + 2
     automata = []
     for text in joined.values():
         data = np.frombuffer(text, np.uint8)
@@ -164,21 +164,29 @@ def fit_model(texts: dict[str, list[str]]) -> LanguageModel:
     return LanguageModel(list(joined), symbols, width, automata)
 
 
-def phrase_counts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    """Phrases of every text under each language (texts x languages), and the symbols parsed."""
-    counts = np.zeros((len(column), len(model.automata)), np.int64)
-    sizes = np.zeros(len(column), np.int64)
+def _stretches(column: pa.Array, model: LanguageModel, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The column's stretches, slice by slice: symbols, text and first place of each, and how many are left at every step.
+
+    Fills in ``sizes``, the symbols of each text.
+    """
     for texts in text_slices(pc.utf8_lower(column)):
         coded, starts, ends = symbol_runs(texts.data, model.symbols, texts.starts, texts.ends)
         sizes[texts.first : texts.first + len(texts)] = ends - starts
         pieces = -(-(ends - starts) // STRETCH)
         owner = np.repeat(np.arange(len(texts)), pieces)
         begin = starts[owner] + STRETCH * (np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces))
-        stop = np.minimum(begin + STRETCH, ends[owner])
-        order = np.argsort(begin - stop, kind="stable")  # longest first: the walkers left at a step are a prefix
-        owner, begin, length = owner[order], begin[order], (stop - begin)[order]
-        left = np.searchsorted(-length, -np.arange(STRETCH), "left")
-        for k, table in enumerate(model.tables):
+        length = np.minimum(begin + STRETCH, ends[owner]) - begin
+        order = np.argsort(-length, kind="stable")  # longest first: the walkers left at a step are a prefix
+        yield coded, texts.first + owner[order], begin[order], np.searchsorted(-length[order], -np.arange(STRETCH), "left")
+
+
+def phrase_counts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """Phrases of every text under each language (texts x languages), and the symbols parsed."""
+    counts = np.zeros((len(column), len(model.automata)), np.int64)
+    sizes = np.zeros(len(column), np.int64)
+    slices = list(_stretches(column, model, sizes))
+    for k, table in enumerate(model.tables):
+        for coded, owner, begin, left in slices:
             state = np.zeros(len(owner), np.int32)
             ended = np.zeros(len(owner), np.int32)
             for step in range(STRETCH):
@@ -187,7 +195,8 @@ def phrase_counts(column: pa.Array, model: LanguageModel) -> tuple[np.ndarray, n
                 moved = table[state[:n] + coded[begin[:n] + step]]
                 ended[:n] += moved & 1
                 state[:n] = moved >> 1
-            counts[texts.first : texts.first + len(texts), k] = np.bincount(owner, ended + 1, len(texts))
+            np.add.at(counts[:, k], owner, ended + 1)
+        del table  # before the next one is made
     return counts, sizes
 
 
@@ -199,7 +208,7 @@ def language_column(spark: SparkSession, model: LanguageModel, text: str | Colum
     language saves against the next best (1 when only one is learned); ties go
     to the language that comes first by name.
     """
-    shared = spark.sparkContext.broadcast(replace(model))  # without tables that were made here
+    shared = spark.sparkContext.broadcast(model)
     kind = "lang_pred string, score double, phrase_rate double"
 
     @arrow_udf(kind)

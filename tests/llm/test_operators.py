@@ -4,6 +4,7 @@ import collections
 import pickle
 import random
 import re
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -237,6 +238,20 @@ def test_language_model_travels_without_its_tables(spark):
     assert language.phrase_counts(pa.array(["häuser"]), replace(model))[1].tolist() == [len("häuser".encode())]
 
 
+def test_one_language_table_is_held_at_a_time():
+    draw = random.Random(4)
+    languages = {f"l{k}": ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=4000))] for k in range(12)}  # made-up languages
+    model = language.fit_model(languages)
+    tracemalloc.start()
+    try:
+        counts, _ = language.phrase_counts(pa.array([text for text, in languages.values()]), model)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counts.argmin(axis=1).tolist() == list(range(12))
+    assert peak < 4 * max(table.nbytes for table in model.tables)
+
+
 def test_held_out_accuracy(spark, data_root):
     folder = f"{data_root}/sf0.01"
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang").join(
