@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recspark.functions import text
 from recspark.operators import metrics as M
-from recspark.operators.blocked import blocked_topk
+from recspark.operators.blocked import _block_lists, blocked_topk
 from recspark.operators.core import dense_index, latest_per_key, top_k
 from recspark.operators.retrieval import cooccurrence, cooccurrence_topk, popularity_topk
 from recspark.operators.sessions import assign_sessions
@@ -96,6 +96,28 @@ def _brute_topk(q, items, k, exclude=None):
     return out
 
 
+def test_a_query_brings_one_list_from_a_catalogue_of_thousands(spark):
+    items = spark.range(9000).select(F.col("id").alias("iid"), F.array((F.col("id") % 100).cast("double")).alias("i_vec"))
+    queries = spark.range(20).select(F.col("id").alias("qid"), F.array(F.lit(1.0)).alias("q_vec"), F.array(F.lit(199)).alias("known"))
+    assert _block_lists(queries, items, 3, exclude_col="known").count() == 20 * 3
+    # Ties go to the smaller item, among thousands of equal scores too.
+    found = blocked_topk(queries, items, 3, exclude_col="known").orderBy("qid", "rank").collect()
+    assert [(r.qid, r.iid, r.score) for r in found] == [(q, i, 99.0) for q in range(20) for i in (99, 299, 399)]
+
+
+def test_no_list_is_lost_when_blocks_lie_in_many_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        rows = spark.range(60).select("id", F.array(F.col("id").cast("double")).alias("vec"))
+        queries, items = rows.toDF("qid", "q_vec").where("qid > 0"), rows.toDF("iid", "i_vec")
+        found = blocked_topk(queries, items, 2, query_block=10, item_block=10).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted((r.qid, r.rank, r.iid) for r in found) == [(q, k, 60 - k) for q in range(1, 60) for k in (1, 2)]
+
+
 def test_blocked_topk_equals_brute_force(spark):
     rng = random.Random(7)
     q = {i: [float(rng.randint(0, 3)) for _ in range(4)] for i in range(23)}
