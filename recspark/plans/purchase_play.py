purchase_play_silver: collapse the export once and write each step

Symptom: purchase_play_silver shuffled 256 MB for 10 MB of input, as the collapsed rows were computed nine times: for both floors and the rows themselves, again for the ids of users, of games, and for the final joins.
Evidence: Tenfold play_log (888,000 rows): 256 MB of shuffle written, 266 read, 0.11 GB of disk, 6801 task seconds and 5579 JVM CPU seconds per GB of input; the plans had 30 exchanges.
Fix: The collapsed rows, those of users above the floor and those of kept games are each written once and read by the next step. The join that numbers the games also drops the others, so all rows move between tasks one time less.
Effect: at 1 GB of input CPU 1238 -> 536 s, shuffle 2.47 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 270 -> 154 MB; at 6 GB of input CPU 4795 -> 1374 s, shuffle 15.56 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 1.85 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 571 -> 436 MB; with hot keys, at 1 GB of input CPU 1253 -> 376 s, shuffle 2.02 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.29 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 270 -> 135 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from recspark.operators.core import dense_index
 from recspark.operators.splits import most_played_split
-from recspark.session import run_dir
+from recspark.session import materialize, run_dir
 from recspark.sources.feeds import load_play_log
 from recspark.sources.lake import write_counted
 from recspark.sources.tables import read_table
@@ -53,17 +53,24 @@ def purchase_play_collapse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_of(collapsed: DataFrame, min_user_rows: int = 3, min_game_rows: int = 2) -> DataFrame:
-    """User and game floors counted on all collapsed rows (one pass), dense ids, minutes, confidence."""
+    """User and game floors counted on all collapsed rows (one pass), dense ids, minutes, confidence.
+
+    Ids are positions among the users and games that are left, so they need the
+    finished rows of the step before. These are written, not computed again for
+    every count and join. A game's id also tells that the game is kept.
+    """
+    collapsed = materialize(collapsed, "purchase-play-collapsed")
     users_ok = collapsed.groupBy("user_id").count().filter(F.col("count") >= min_user_rows).select("user_id")
     games_ok = collapsed.groupBy("game_name").count().filter(F.col("count") >= min_game_rows).select("game_name")
-    kept = collapsed.join(users_ok, "user_id", "left_semi").join(games_ok, "game_name", "left_semi")
+    of_users = materialize(collapsed.join(users_ok, "user_id", "left_semi"), "purchase-play-users")
+    games = of_users.select("game_name").distinct().join(games_ok, "game_name", "left_semi")
+    game_index = dense_index(games, ["game_name"], "game_idx")
+    kept = materialize(of_users.join(game_index, "game_name"), "purchase-play-kept")
     user_index = dense_index(kept.select("user_id").distinct(), ["user_id"], "user_idx")
-    game_index = dense_index(kept.select("game_name").distinct(), ["game_name"], "game_idx")
     minutes = F.rint(F.col("play_hours") * F.lit(60.0)).cast("bigint")
     conf = F.log1p(F.col("playtime_minutes").cast("double"))
     return (
         kept.join(user_index, "user_id")
-        .join(game_index, "game_name")
         .withColumn("playtime_minutes", minutes)
         .withColumn(
             "confidence",
