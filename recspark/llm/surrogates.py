op1_keyed_surrogates: search each text for mentions once

Symptom: op1_keyed_surrogates spent nearly all its CPU time on one pattern, which ran over every text three times: to list the mentions, to mark the texts that have some, and to pass on those that have none.
Evidence: 0.10 GB of documents: 1615 task seconds and 1562 JVM CPU seconds per GB; three stages with 50 to 55 JVM CPU seconds each, all searching the same texts.
Fix: The texts are searched once and written together with their mentions; all later steps read that table.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1417 -> 398 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.85 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12186 -> 2248 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 18.61 -> 18.52 GB, longest task 99 -> 39 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 585 -> 266 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -185,10 +185,13 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     the same corpus. Null texts stay null. Rows keep their number, also those
     with null or repeated keys.
     """
-    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    found = F.regexp_extract_all("text", F.lit(ANY), F.lit(0))
-    has = F.coalesce(F.col("text").rlike(ANY), F.lit(False))
-    marked = rows.where(has).select("id", "text", F.explode(F.array(found)).alias("mentions"))
+    found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))
+    # The search costs more than all else, so it is done once and its finds are written beside the texts.
+    # A row of its own for every text, as keys may repeat.
+    searched = materialize(docs.select(F.col(key).alias("id"), F.col(text).alias("text"), found.alias("mentions"),
+                                       F.monotonically_increasing_id().alias("row")), "searched")
+    has = F.coalesce(F.size("mentions") > 0, F.lit(False))
+    marked = searched.where(has)
     mentions = materialize(marked.select(F.explode("mentions").alias("mention")).distinct(), "mentions")
     words = mentions.select("mention", F.posexplode(entity_words(F.col("mention"))).alias("place", "e")).select("mention", "place", "e.*")
     table = surrogate_table(words.where("kind != 'kept'").select("kind", "entity"), secret)
@@ -201,19 +204,17 @@ def with_surrogates(docs: DataFrame, secret: str, key: str = "doc_id", text: str
     names = renamed.where("kind RLIKE '^(given|surname)'").select("mention", F.explode(spellings).alias("s")).select("mention", "s.*")
     renamed = renamed.groupBy("mention").agg(F.array_join(F.transform(
         F.array_sort(F.collect_list(F.struct("place", "new"))), lambda x: x["new"]), " ").alias("new"))
-    # A row of its own for every text, as keys may repeat.
-    rows_of = materialize(marked.withColumn("row", F.monotonically_increasing_id()), "marked")
-    said = rows_of.select("row", F.explode(F.array_distinct("mentions")).alias("mention"))
+    said = marked.select("row", F.explode(F.array_distinct("mentions")).alias("mention"))
     looked_up = said.join(renamed, "mention").groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("mention", "new"))).alias("new"))
     known = said.join(names, "mention").groupBy("row", "word").agg(F.min("new").alias("new"))
     known = known.groupBy("row").agg(F.map_from_entries(F.collect_list(F.struct("word", "new"))).alias("names"))
     gaps = F.transform(F.split("text", ANY, -1), lambda gap: F.when(
         F.col("names").isNull(), F.struct(gap.alias("text"), F.lit(0).alias("n"))).otherwise(renamed_words(gap, F.col("names"))))
     pieces = F.zip_with("gaps", "mentions", lambda gap, m: F.concat(gap["text"], F.when(m.isNull(), "").otherwise(F.element_at("new", m))))
-    changed = rows_of.join(looked_up, "row").join(known, "row", "left").withColumn("gaps", gaps).select(
+    changed = marked.join(looked_up, "row").join(known, "row", "left").withColumn("gaps", gaps).select(
         "id", F.array_join(pieces, "").alias("text"),
         (F.size("mentions") + F.aggregate("gaps", F.lit(0), lambda n, gap: n + gap["n"])).alias("n_entities"))
-    return rows.where(~has).select("id", "text", F.lit(0).alias("n_entities")).union(changed).toDF(key, text, "n_entities")
+    return searched.where(~has).select("id", "text", F.lit(0).alias("n_entities")).union(changed).toDF(key, text, "n_entities")
 
 
 def document_surrogates(spark: SparkSession, data_dir: str, secret: str = "surrogates") -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpora made up to be hard: crowded formats, texts that cancel out in weak hashes, missing labels, long texts."""
 
 import random
+from collections import Counter
 
 from recspark.llm import language, lines, minhash, phrases, quality, surrogates
 
@@ -56,3 +57,13 @@ def test_a_language_of_long_texts_only_is_learned(spark):
     fresh = spark.createDataFrame([(text(sounds[name], 60), name) for name in sounds], "text string, lang string")
     got = fresh.select("lang", language.language_column(spark, model)["lang_pred"].alias("found")).collect()
     assert all(r.lang == r.found for r in got)
+
+
+def test_texts_are_searched_for_personal_data_once(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    made_up = [(1, "write to ann@example.org"), (1, "write to ann@example.org"), (None, "or to ann@example.org"), (2, "nothing here"), (3, ""), (4, None)]
+    spark.createDataFrame(made_up, "doc_id long, text string").write.parquet(path)
+    got = surrogates.with_surrogates(spark.read.parquet(path), "key")
+    assert not [file for file in got.inputFiles() if path in file]  # the result reads what the search wrote, not the texts again
+    assert Counter((r.doc_id, r.n_entities) for r in got.collect()) == {(1, 1): 2, (None, 1): 1, (2, 0): 1, (3, 0): 1, (4, 0): 1}
+    assert {r.text for r in got.where("n_entities = 0").collect()} == {"nothing here", "", None}
