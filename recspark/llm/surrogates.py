op1_keyed_surrogates: do not try every pattern inside words

Symptom: The one search for mentions still took most of the CPU time of op1_keyed_surrogates, 60 of about 70 JVM CPU seconds on 0.10 GB.
Evidence: Seven patterns were tried at each letter of each word, though most can only begin at the start of one. 3,000 documents (10 million characters) took 7.1 s on one core; 806 task seconds and 710 JVM CPU seconds per GB on 0.10 GB of documents.
Fix: The pattern first checks whether a mention can begin at a place at all. Number patterns are tried at numbers only, titles at capitals, and the part of an e-mail address before the @ is not read again from behind. The mentions found are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1417 -> 398 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.85 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 12186 -> 2248 s, shuffle 0.56 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 18.61 -> 18.52 GB, longest task 99 -> 39 s, peak JVM execution memory of a task 118 -> 118 MB; with hot keys, at 0.6 GB of input CPU 585 -> 266 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.56 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -42,7 +42,7 @@ PARTICLE = r"(?:\p{Lu}\.|von|van|vom|zu|zur|der|den|de|del|della|di|da|du|la|le)
 BARE = rf"(?<!\p{{L}}){NAME}"
 PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])",
-    "email": r"[\p{L}\p{N}._%+-]+@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
+    "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "phone": r"\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])",
     "address": r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])",
     "card": r"(?<![0-9])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9])",
@@ -51,9 +51,13 @@ PATTERNS = {
                 r"|(?:\(0[1-9][0-9]{1,4}\) ?|0[1-9][0-9]{1,4}[ /-])[0-9]{3,8}(?:[ -][0-9]{2,5}){0,3}"
                 r"|0[1-9](?:(?: [0-9]{2}){4}|(?:\.[0-9]{2}){4}|(?:-[0-9]{2}){4})"
                 r"|8[ -]?\(?[0-9]{3}\)?[ -][0-9]{3}[ -][0-9]{2}[ -][0-9]{2})(?![\p{L}\p{N}])",
-    "name": rf"(?<!\p{{L}}){TITLE}(?: {TITLE})* (?:{PARTICLE} )*{NAME}(?: (?:{PARTICLE} )*{NAME}){{0,3}}",
+    "name": rf"(?<!\p{{L}})(?=\p{{Lu}}){TITLE}(?: {TITLE})* (?:{PARTICLE} )*{NAME}(?: (?:{PARTICLE} )*{NAME}){{0,3}}",
 }
-ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+NUMBERS = "|".join(PATTERNS[kind] for kind in ("phone", "address", "card", "national"))
+# Most places in a text are inside a word. There only a number can begin, or an e-mail address right behind another
+# mention: one that begins earlier in the word has been found already. Other places are tried with all patterns.
+BEGIN = r"(?:(?<![A-Za-z])|\G|(?=[0-9+]))"
+ANY = rf"{BEGIN}(?:{PATTERNS['secret']}|{PATTERNS['email']}|(?=[0-9+(])(?:{NUMBERS})|{PATTERNS['name']})"
 
 
 def text_array(values) -> str:

@@ -1,8 +1,11 @@
 """Corpora made up to be hard: crowded formats, texts that cancel out in weak hashes, missing labels, long texts."""
 
 import random
+import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from recspark.llm import language, lines, minhash, phrases, quality, surrogates
 
 ROWS = "doc_id long, text string"
@@ -67,3 +70,23 @@ def test_texts_are_searched_for_personal_data_once(spark, tmp_path):
     assert not [file for file in got.inputFiles() if path in file]  # the result reads what the search wrote, not the texts again
     assert Counter((r.doc_id, r.n_entities) for r in got.collect()) == {(1, 1): 2, (None, 1): 1, (2, 0): 1, (3, 0): 1, (4, 0): 1}
     assert {r.text for r in got.where("n_entities = 0").collect()} == {"nothing here", "", None}
+
+
+def test_mentions_are_those_of_all_patterns_tried_everywhere(spark):
+    draw = random.Random(5)
+    # Made up: personal data and secrets in every neighbourhood, also directly behind each other.
+    parts = [*"ab1f 09+-.@_%()/éЖ's\n", "Mr ", "Dr. ", "Anna", "von ", "𐀀", "deadbeef" * 4, "0123", "a@b.io", "+1 234 567 89", "10.0.0.1",
+             "8 (912) 345-67-89", "(212) 555-0100", "4111 1111 1111 1111"]
+    texts = [("".join(draw.choice(parts) for _ in range(draw.randint(1, 25))),) for _ in range(20000)]
+    everywhere = "|".join(f"(?:{p})" for p in surrogates.PATTERNS.values())
+    found = lambda pattern: F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
+    rows = spark.createDataFrame(texts, "text string").select("text", found(surrogates.ANY).alias("a"), found(everywhere).alias("b"))
+    assert rows.where("size(a) > 0").count() > 10000
+    assert rows.where("a <> b").isEmpty()
+    assert rows.where(F.split("text", surrogates.ANY, -1) != F.split("text", everywhere, -1)).isEmpty()
+
+
+def test_words_are_left_without_trying_every_pattern_inside():
+    # Python has no sign for the end of the last match.
+    begin = re.compile(surrogates.BEGIN.replace(r"|\G", ""))
+    assert [k for k in range(14) if begin.match("words 12a+3 bc", k)] == [0, 6, 7, 8, 9, 10, 11, 12]
